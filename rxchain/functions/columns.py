@@ -70,9 +70,9 @@ def parse_date_text(col: Column) -> Column:
     """
     text = trimmed(col)
     parsed = (F.when(text.rlike(ISO_DATE_PATTERN),
-                     F.try_to_date(text, F.lit("yyyy-MM-dd")))
+                     F.try_to_date(text, "yyyy-MM-dd"))
               .when(text.rlike(DMY_DATE_PATTERN),
-                    F.try_to_date(text, F.lit("dd/MM/yyyy"))))
+                    F.try_to_date(text, "dd/MM/yyyy")))
     return F.when(F.year(parsed) >= 1, parsed)
 
 

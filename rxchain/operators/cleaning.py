@@ -58,7 +58,7 @@ def coerce_dates(df: DataFrame, cols: Iterable[str], fmt: str = "yyyy-MM-dd",
             exprs[c] = F.when(text.isNull() | (text == ""), F.lit(None).cast("date")) \
                 .otherwise(F.to_date(text, fmt))
         else:
-            exprs[c] = F.try_to_date(text, F.lit(fmt))
+            exprs[c] = F.try_to_date(text, fmt)
     return df.withColumns(exprs)
 
 
