@@ -3,7 +3,10 @@
 Order tables may hold re-delivered copies of a line: rows equal in ``row_id``
 are full copies.  :func:`distinct_orders` keeps one row per ``row_id``; since
 copies are equal, filters and projections may run before it, which keeps the
-de-duplication shuffle narrow.
+de-duplication shuffle narrow, and a plain ``distinct`` over the projected
+columns removes the copies.  ``distinct`` plans as a hash aggregate with a
+map-side combine, whereas ``dropDuplicates(key)`` keeps first values of text
+columns and therefore sorts its whole input.
 """
 
 from __future__ import annotations
@@ -20,9 +23,13 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType,
                  T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def distinct_orders(df: DataFrame, key: str = "row_id") -> DataFrame:
-    """One row per order line; re-delivered copies of a line count once."""
-    return df.dropDuplicates([key])
+def distinct_orders(df: DataFrame) -> DataFrame:
+    """One row per order line; re-delivered copies of a line count once.
+
+    Relies on copies being equal in every column (duplicate_order_rows
+    reports any that are not).
+    """
+    return df.distinct()
 
 
 def trim_headers(df: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def seasonal_adjust(df: DataFrame, factors: DataFrame, lot: int = 10) -> DataFra
     The product is taken in double precision and truncated toward zero.
     Months without a factor use 1.0.
     """
-    table = small_dimension(factors.dropDuplicates(["name", "month"]).select(
+    table = small_dimension(factors.distinct().select(
         F.col("name").alias("_f_name"), F.col("month").alias("_f_month"),
         F.col("factor").alias("_factor")))
     joined = df.join(table, (df["name"] == table["_f_name"])

@@ -91,11 +91,11 @@ def upsert_orders(orders: DataFrame, parsed: DataFrame) -> DataFrame:
 
     The newest clean line of a row replaces the stored row when it was
     received no earlier than the stored row was loaded; unknown rows are
-    inserted and other stored rows stay.  The stored side is de-duplicated by
-    ``row_id`` and joined on the same key, so the join reuses that shuffle.
+    inserted and other stored rows stay.  Stored copies of a line are equal,
+    so a ``distinct`` removes them before the join on ``row_id``.
     Merging the same feed again gives the same table.
     """
-    stored = orders.dropDuplicates(["row_id"]).select(
+    stored = orders.distinct().select(
         "row_id", F.struct(*ORDER_FIELD_NAMES, "loaded_at").alias("_stored"))
     cand = newest_candidates(parsed).select(
         "row_id", F.struct(*ORDER_FIELD_NAMES, F.col("received_at").alias("loaded_at")).alias("_cand"))
