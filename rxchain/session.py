@@ -24,11 +24,16 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str = "local[*]", app: str = "rxchain",
-                  shuffle_partitions: int = 8, **extra: str) -> SparkSession:
-    """Create (or reuse) a session with the library's recommended settings."""
+                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  **extra: str) -> SparkSession:
+    """Create (or reuse) a session with the library's recommended settings.
+
+    ``driver_memory`` matters in local mode, where the driver runs all tasks.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra)
     for key, value in conf.items():
         builder = builder.config(key, value)
