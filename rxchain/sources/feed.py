@@ -163,3 +163,8 @@ FROM s FULL OUTER JOIN c ON s.row_id = c.row_id
 """.format(parsed=ORDER_FEED_INGEST_SQL, fields=", ".join(
     "CASE WHEN s.row_id IS NULL OR (c.row_id IS NOT NULL AND c.received_at >= s.loaded_at) "
     "THEN c.{f} ELSE s.{f} END AS {f}".format(f=f) for f in ORDER_FIELD_NAMES))
+
+# The streamed upsert's published columns.
+STREAMING_UPSERT_SQL = (
+    "SELECT row_id, name, current_stage, order_qty, distributor_stock, sales_qty, loaded_at FROM ("
+    + ORDER_FEED_UPSERT_SQL + ") u")
