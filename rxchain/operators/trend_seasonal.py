@@ -166,10 +166,10 @@ def predict_series(model: dict, days: np.ndarray, width: float = 0.8,
         rate = max(cps.size, 1)
         scale = float(np.mean(np.abs(delta))) + 1e-8 if delta.size else 1e-8
         counts = rng.poisson(rate * horizon, size=samples)
-        for i in np.nonzero(counts)[0]:
-            where = rng.uniform(1.0, t.max(), size=counts[i])
-            size = rng.laplace(0.0, scale, size=counts[i])
-            sims[i] += np.maximum(t[None, :] - where[:, None], 0.0).T @ size
+        owner = np.repeat(np.arange(samples), counts)
+        where = rng.uniform(1.0, t.max(), size=owner.size)
+        size = rng.laplace(0.0, scale, size=owner.size)
+        np.add.at(sims, owner, np.maximum(t[None, :] - where[:, None], 0.0) * size[:, None])
     sims += seasonal + rng.normal(0.0, model["sigma"], size=sims.shape)
     lo, hi = np.quantile(sims, [(1 - width) / 2, (1 + width) / 2], axis=0)
     s = model["y_scale"]
