@@ -14,9 +14,12 @@ Model (period ``m``)::
     season[t] = g (y[t] - level[t-1] - trend[t-1]) + (1 - g) season[t-m]
     yhat[n+h] = level[n] + h trend[n] + season[n+h-m]
 
-The start state comes from the first two cycles: level is the mean of the
-first cycle, trend the change of the cycle means per step, seasons the first
-cycle's deviations from that level.
+The start state comes from the first two cycles.  Trend is the change of
+the cycle means per step.  With ``start='classic'`` (used with caller-given
+weights) level is the first cycle's mean and seasons its deviations from
+that mean; the fitted model uses ``start='decomposed'``, which places the
+level at time 0 (half a cycle of trend before the first cycle's mean) and
+measures seasons against the trend line, so trend does not leak into them.
 """
 
 from __future__ import annotations
@@ -61,18 +64,31 @@ def monthly_series(df: DataFrame, min_rows: int = 12) -> DataFrame:
             .select("name", "ds", F.coalesce(F.col("qty"), F.lit(0)).cast("double").alias("y")))
 
 
+def start_state(y: np.ndarray, m: int = PERIOD, start: str = "classic"):
+    """Level, trend and the m start seasons (for times 1-m .. 0)."""
+    mean1 = y[:m].mean()
+    trend = (y[m:2 * m].mean() - mean1) / m
+    if start == "classic":
+        return mean1, trend, y[:m] - mean1
+    if start == "decomposed":
+        level = mean1 - trend * (m + 1) / 2
+        return level, trend, y[:m] - (level + trend * np.arange(1, m + 1))
+    raise ValueError("start must be 'classic' or 'decomposed'")
+
+
 def smooth(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray,
-           m: int = PERIOD):
+           m: int = PERIOD, start: str = "classic"):
     """Run the recursion for parameter vectors of equal length.
 
     Returns final level, trend, the seasons for steps 1..m ahead and the
     one-step squared error, each with one entry per parameter set.
     """
-    level = np.full(alpha.shape, y[:m].mean())
-    trend = np.full(alpha.shape, (y[m:2 * m].mean() - y[:m].mean()) / m)
+    level0, trend0, season0 = start_state(y, m, start)
+    level = np.full(alpha.shape, level0)
+    trend = np.full(alpha.shape, trend0)
     # Position k holds the latest season of time k (mod m); the start seasons
     # belong to times 1-m .. 0, i.e. positions of the first cycle.
-    season = np.tile(np.roll(y[:m] - y[:m].mean(), 1), (alpha.size, 1))
+    season = np.tile(np.roll(season0, 1), (alpha.size, 1))
     sse = np.zeros(alpha.shape)
     for t in range(1, y.size + 1):
         pos = t % m
@@ -98,20 +114,23 @@ def fit_series(y: np.ndarray, params: tuple[float, float, float] | None = None,
     """Fit one series; ``params`` fixes (alpha, beta, gamma) instead of searching.
 
     The search is a coarse grid on 0.05..0.95 refined by a 0.01 grid around
-    the best point; it is deterministic.
+    the best point; it is deterministic.  Given weights use the classic start
+    state, searched weights the decomposed one.
     """
     if y.size < 2 * m:
         return {"status": "too_short"}
     if params is not None:
+        start = "classic"
         a, b, g = (np.array([v]) for v in params)
     else:
+        start = "decomposed"
         coarse = np.linspace(0.05, 0.95, 10)
         a, b, g = _grid(coarse, coarse, coarse)
-        best = int(np.argmin(smooth(y, a, b, g, m)[3]))
+        best = int(np.argmin(smooth(y, a, b, g, m, start)[3]))
         fine = [np.clip(np.round(np.arange(-0.05, 0.0501, 0.01) + v, 4), 0.01, 0.99)
                 for v in (a[best], b[best], g[best])]
         a, b, g = _grid(*[np.unique(f) for f in fine])
-    level, trend, ahead, sse = smooth(y, a, b, g, m)
+    level, trend, ahead, sse = smooth(y, a, b, g, m, start)
     i = int(np.argmin(sse))
     return {"status": "fitted", "alpha": float(a[i]), "beta": float(b[i]), "gamma": float(g[i]),
             "level": float(level[i]), "trend": float(trend[i]),
