@@ -102,6 +102,11 @@ FROM o LEFT JOIN f ON f.name = o.name AND f.month = month(o.order_date)
 """.format(d=DISTINCT_SQL)
 
 
+def expiry_from_shelf_life(df: DataFrame, shelf_life_col: str = "shelf_life_days") -> DataFrame:
+    """Set ``expiry_date`` to the order date plus the shelf life in days."""
+    return df.withColumn("expiry_date", F.date_add(F.col("order_date"), F.col(shelf_life_col).cast("int")))
+
+
 def assign_batches(df: DataFrame) -> DataFrame:
     """Batch number of each (product, expiry date) group's first line.
 

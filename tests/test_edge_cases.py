@@ -236,3 +236,39 @@ def test_copies_and_late_rows(spark):
     assert dup == {1: (2, True), 2: (2, False)}
     late = {r["row_id"]: r["lag_days"] for r in quality.late_rows(df).collect()}
     assert late == {1: 357, 2: 357}
+
+
+def test_coercion_helpers(spark):
+    from rxchain.operators.cleaning import coerce_dates, coerce_numeric, select_available, trim_headers
+    raw = spark.createDataFrame([(" 1230.0", "2024-01-05"), ("NaN", "2024-02-30"), ("1.5", "")],
+                                "` qty ` string, day string")
+    df = trim_headers(raw)
+    assert df.columns == ["qty", "day"]
+    got = coerce_dates(coerce_numeric(df, ["qty"]), ["day"]).collect()
+    assert [r["qty"] for r in got] == [1230.0, None, 1.5]
+    assert [r["day"] for r in got] == [D(2024, 1, 5), None, None]
+    with pytest.raises(ValueError):
+        select_available(df, ["qty", "missing"], required=["missing"])
+    assert select_available(df, ["qty", "missing"]).columns == ["qty"]
+
+
+def test_dashboard_parts_and_expiry(spark):
+    df = orders(spark, {"order_date": D(2024, 1, 5), "order_qty": 100},
+                {"order_date": D(2024, 2, 5), "order_qty": 300}, {"order_date": None, "order_qty": 70})
+    assert demand.total_quantity(df).collect()[0]["total_qty"] == 470
+    assert demand.avg_monthly_demand(df).collect()[0]["avg_monthly_qty"] == 200.0
+    assert demand.peak_monthly_demand(df).collect()[0]["peak_monthly_qty"] == 300
+    shelf = df.withColumn("shelf_life_days", F.lit(180))
+    got = rules.expiry_from_shelf_life(shelf).where(F.col("row_id") == 1).collect()[0]
+    assert got["expiry_date"] == D(2024, 7, 3)
+
+
+def test_impute_and_standardize(spark):
+    df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0), (None, 5.0)], "a double, b double")
+    medians = statistics.exact_medians(df, ["a", "b"])
+    filled = shelf_life.impute_median(df, medians)
+    assert [r["a"] for r in filled.collect()] == [1.0, 3.0, 2.0]
+    scaling = spark.createDataFrame([("a", 0, 2.0, 0.8164965809), ("b", 1, 5.0, 0.0)],
+                                    "feature string, position int, mean double, std double")
+    z = shelf_life.standardize(filled, scaling).collect()
+    assert [round(r["a"], 6) for r in z] == [-1.224745, 1.224745, 0.0] and {r["b"] for r in z} == {0.0}
