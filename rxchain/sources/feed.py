@@ -92,10 +92,12 @@ def upsert_orders(orders: DataFrame, parsed: DataFrame) -> DataFrame:
     The newest clean line of a row replaces the stored row when it was
     received no earlier than the stored row was loaded; unknown rows are
     inserted and other stored rows stay.  Stored copies of a line are equal,
-    so a ``distinct`` removes them before the join on ``row_id``.
+    so a ``distinct`` removes them.  Hash-partitioning the stored table by
+    ``row_id`` first makes that ``distinct`` local to each partition and lets
+    the join on ``row_id`` reuse the partitioning: one shuffle of the table.
     Merging the same feed again gives the same table.
     """
-    stored = orders.distinct().select(
+    stored = orders.repartition("row_id").distinct().select(
         "row_id", F.struct(*ORDER_FIELD_NAMES, "loaded_at").alias("_stored"))
     cand = newest_candidates(parsed).select(
         "row_id", F.struct(*ORDER_FIELD_NAMES, F.col("received_at").alias("loaded_at")).alias("_cand"))
