@@ -28,7 +28,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxchain.functions.columns import month_start, sum_or_zero
@@ -171,3 +171,29 @@ def holt_winters_forecast(models: DataFrame, steps: int = 12) -> DataFrame:
             .select("name", "step",
                     F.last_day(F.add_months(F.col("last_month"), h)).alias("ds"),
                     (F.col("level") + h * F.col("trend") + season).alias("yhat")))
+
+
+def backtest(series: DataFrame, holdout: int = PERIOD) -> DataFrame:
+    """Score Holt-Winters on each product's last ``holdout`` months.
+
+    The model is fitted on the earlier months only and forecasts the held-out
+    ones; a seasonal-naive forecast (the same month a year earlier) is the
+    benchmark.  ``skill`` is 1 - mae / naive_mae: above 0 the model beats
+    repeating last year.  Products whose training part is shorter than two
+    periods are left out.
+    """
+    recent = Window.partitionBy("name").orderBy(F.desc("ds"))
+    ranked = (series.withColumn("_back", F.row_number().over(recent))
+              .withColumn("_naive", F.lag("y", PERIOD).over(Window.partitionBy("name").orderBy("ds"))))
+    train = ranked.where(F.col("_back") > holdout).select("name", "ds", "y")
+    test = ranked.where(F.col("_back") <= holdout).select(
+        "name", F.last_day("ds").alias("ds"), "y", "_naive")
+    forecast = holt_winters_forecast(holt_winters_fit(train), holdout)
+    scored = test.join(forecast, ["name", "ds"])
+    error = F.abs(F.col("yhat") - F.col("y"))
+    naive_error = F.abs(F.col("_naive") - F.col("y"))
+    return (scored.groupBy("name")
+            .agg(F.count(F.lit(1)).alias("months"), F.avg(error).alias("mae"),
+                 F.avg(naive_error).alias("naive_mae"),
+                 F.avg(F.col("yhat") - F.col("y")).alias("bias"))
+            .withColumn("skill", F.when(F.col("naive_mae") > 0, 1 - F.col("mae") / F.col("naive_mae"))))

@@ -41,6 +41,12 @@ def holt_winters_fixed_forecast(spark: SparkSession, root: str, alpha: float = 0
     return hw.holt_winters_forecast(models, steps)
 
 
+def forecast_backtest(spark: SparkSession, root: str, holdout: int = 12) -> DataFrame:
+    """Holt-Winters error on each product's last ``holdout`` months against a
+    seasonal-naive forecast."""
+    return hw.backtest(hw.monthly_series(read_orders(spark, root)), holdout)
+
+
 def series_model_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the Holt-Winters model table (one row per product) and return it."""
     path = out or output_path(spark, "models", "holt_winters")

@@ -122,3 +122,15 @@ def test_unseen_location_encodes_to_zeros(spark, planted_orders):
     model, _, _ = sl.fit_shelf_life_model(planted_orders)
     unseen = feature_table(orders(spark, {"current_stage_location": "Nowhere", "retailer_location": "Nowhere"}))
     assert sl.score_shelf_life(model, unseen).count() == 1
+
+
+def test_backtest_against_direct_computation(spark):
+    t = np.arange(48)
+    y = 300 + 2 * t + 40 * np.sin(2 * np.pi * t / 12) + np.random.default_rng(5).normal(0, 3, 48)
+    got = hw.backtest(monthly_frame(spark, list(y))).collect()[0]
+    model = hw.fit_series(y[:36])
+    forecast = np.array([model["level"] + h * model["trend"] + model["season"][h - 1] for h in range(1, 13)])
+    assert got["months"] == 12
+    assert got["mae"] == pytest.approx(np.mean(np.abs(forecast - y[36:])))
+    assert got["naive_mae"] == pytest.approx(np.mean(np.abs(y[24:36] - y[36:])))
+    assert got["skill"] == pytest.approx(1 - got["mae"] / got["naive_mae"])
