@@ -8,11 +8,13 @@ accents make different products); rows with a NULL product are left out.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxchain.functions.columns import month_start, sum_or_zero, whole_number_text
 from rxchain.operators.cleaning import distinct_orders
+from rxchain.operators.dimensions import small_dimension
 
 # DuckDB form of the order table with one row per row_id (copies are equal).
 DISTINCT_ORDERS_SQL = (
@@ -192,9 +194,10 @@ WHERE name IS NOT NULL GROUP BY name HAVING count(DISTINCT row_id) >= 12
 def demand_spikes(df: DataFrame, k: float = 2.0, min_rows: int = 12) -> DataFrame:
     """Order lines above their product's mean plus ``k`` sample deviations.
 
-    Statistics are one aggregate row per product joined back to the lines
-    (a runtime broadcast under adaptive execution), instead of a window that
-    would put a whole product into one task.
+    Statistics are one aggregate row per product, materialised once and
+    broadcast to the lines after a size check, instead of a window or a
+    shuffle join that would put a whole product (a tenth of all lines for the
+    largest) into one task.
     """
     lines = distinct_orders(
         df.where(F.col("name").isNotNull() & F.col("order_qty").isNotNull())
@@ -203,8 +206,9 @@ def demand_spikes(df: DataFrame, k: float = 2.0, min_rows: int = 12) -> DataFram
              .agg(F.count(F.lit(1)).alias("n"),
                   (F.avg("order_qty") + F.lit(k) * F.stddev_samp("order_qty")).alias("threshold"))
              .where(F.col("n") >= min_rows)
-             .select("name", "threshold"))
-    return (lines.join(stats, "name")
+             .select("name", "threshold")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    return (lines.join(small_dimension(stats), "name")
             .where(F.col("order_qty") > F.col("threshold"))
             .select("row_id", "name", "order_date", "order_qty", "threshold"))
 
