@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxchain.sources import feed
-from rxchain.session import output_path
+from rxchain.session import job_path
 from rxchain.sources.tables import read_feed, read_orders
 from rxchain.sources.writers import write_table
 
@@ -14,13 +14,13 @@ def order_feed_ingest(spark: SparkSession, root: str, out: str | None = None,
                       quarantine_out: str | None = None) -> DataFrame:
     """Type the feed, write typed lines and quarantined lines, return typed lines."""
     parsed = feed.parse_feed(read_feed(spark, root), keep_raw=True)
-    typed_path = out or output_path(spark, "feed_lines")
+    typed_path = out or job_path(spark, "feed_lines", root)
     write_table(parsed.drop("raw_values"), typed_path)
     lines = spark.read.parquet(typed_path)
     # The quarantine keeps the raw text of faulty fields; parsing is one
     # projection, so a second narrow pass is cheaper than widening the table.
     write_table(feed.quarantine(feed.parse_feed(read_feed(spark, root), keep_raw=True)),
-                quarantine_out or output_path(spark, "feed_quarantine"))
+                quarantine_out or job_path(spark, "feed_quarantine", root))
     return lines
 
 
@@ -37,6 +37,6 @@ def feed_latest(spark: SparkSession, root: str) -> DataFrame:
 def order_feed_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge the clean feed into the order table, write it and return it."""
     merged = feed.upsert_orders(read_orders(spark, root), feed.parse_feed(read_feed(spark, root)))
-    path = out or output_path(spark, "orders_merged")
+    path = out or job_path(spark, "orders_merged", root)
     write_table(merged, path)
     return spark.read.parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxchain.operators import demand, holt_winters as hw, quality, trend_seasonal as ts
-from rxchain.session import output_path
+from rxchain.session import job_path
 from rxchain.sources.tables import read_orders
 from rxchain.sources.writers import write_table
 
@@ -49,7 +49,7 @@ def forecast_backtest(spark: SparkSession, root: str, holdout: int = 12) -> Data
 
 def series_model_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the Holt-Winters model table (one row per product) and return it."""
-    path = out or output_path(spark, "models", "holt_winters")
+    path = out or job_path(spark, "holt_winters_models", root)
     write_table(holt_winters_fit(spark, root), path)
     return spark.read.parquet(path)
 
@@ -70,7 +70,7 @@ def series_bundle(spark: SparkSession, root: str, out: str | None = None) -> Dat
     orders = read_orders(spark, root)
     series = hw.monthly_series(orders)
     bundle = _bundle(orders, hw.holt_winters_fit(series), series)
-    path = out or output_path(spark, "series_bundle")
+    path = out or job_path(spark, "series_bundle", root)
     write_table(bundle, path, partition_by=["kind"])
     return spark.read.parquet(path)
 
@@ -82,7 +82,7 @@ def spike_forecast_job(spark: SparkSession, root: str, out: str | None = None) -
     ``out``; returns the bundle.  The model table is written first and read
     back, so the fit runs once for both outputs.
     """
-    base = out or output_path(spark, "spike_job")
+    base = out or job_path(spark, "spike_job", root)
     orders = read_orders(spark, root)
     series = hw.monthly_series(orders)
     write_table(hw.holt_winters_fit(series), base + "/models")
@@ -128,7 +128,7 @@ def expiry_forecast_job(spark: SparkSession, root: str, out: str | None = None,
     Writes the model table and the forecast (up to a year after ``as_of``)
     under ``out`` and returns the forecast.
     """
-    base = out or output_path(spark, "expiry_job")
+    base = out or job_path(spark, "expiry_job", root)
     series = _expiry_series(spark, root)
     write_table(ts.trend_seasonal_fit(series), base + "/models")
     models = spark.read.parquet(base + "/models")

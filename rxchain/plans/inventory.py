@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxchain.operators import features, rules
-from rxchain.session import output_path
+from rxchain.session import job_path
 from rxchain.sources.tables import read_catalog, read_orders, read_seasonal_factors
 from rxchain.sources.writers import write_table
 
@@ -17,7 +17,7 @@ def feature_job(spark: SparkSession, root: str, out: str | None = None) -> DataF
     under the session's work folder); the returned frame reads the written
     files, so later steps start from the stored table, not the lineage.
     """
-    path = out or output_path(spark, "feature_table")
+    path = out or job_path(spark, "feature_table", root)
     write_table(features.feature_table(read_orders(spark, root)), path)
     return spark.read.parquet(path)
 

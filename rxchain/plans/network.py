@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxchain.operators import geo, logistics
-from rxchain.session import output_path
+from rxchain.session import job_path
 from rxchain.sources.tables import read_city_coords, read_orders
 from rxchain.sources.writers import write_table
 
@@ -17,7 +17,7 @@ def geocoded_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def geo_heat_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the heat points table (two points per geocoded line) and return it."""
-    path = out or output_path(spark, "heat_points")
+    path = out or job_path(spark, "heat_points", root)
     write_table(geo.heat_points(read_orders(spark, root), read_city_coords(spark, root)), path)
     return spark.read.parquet(path)
 

@@ -9,6 +9,7 @@ create a private folder when that setting is missing.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -70,3 +71,14 @@ def work_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """Path under :func:`work_dir` for a named output table."""
     return "/".join([work_dir(spark), *parts])
+
+
+def job_path(spark: SparkSession, name: str, root: str) -> str:
+    """Output folder of job ``name`` over the tables in ``root``.
+
+    Keyed by the source folder, so runs over different tables never
+    overwrite each other's outputs; rerunning over the same tables replaces
+    the earlier output.
+    """
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return output_path(spark, name, digest)
