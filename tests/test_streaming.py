@@ -77,3 +77,17 @@ def test_feed_upsert_stream_matches_batch(spark, tmp_path):
     expected = feed.upsert_orders(stored, feed.parse_feed(lines))
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, expected.collect()))
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_daily_arrivals_stream(spark, tmp_path):
+    from rxchain.operators import quality
+    landing = str(tmp_path / "landing")
+    df = orders(spark, {"row_id": 1}, {"row_id": 1},
+                {"row_id": 2, "loaded_at": LOADED + dt.timedelta(days=40), "order_qty": None})
+    _drop(df.where(df.row_id == 1), landing, "part=1")
+    _drop(df.where(df.row_id == 2), landing, "part=2")
+    sink = str(tmp_path / "arrivals")
+    got = order_streams.finish(spark, order_streams.start_daily_arrivals(
+        read_parquet_stream(spark, landing, ORDERS_SCHEMA, max_files_per_trigger=1), sink,
+        str(tmp_path / "checkpoint")), sink)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, quality.daily_arrivals(df).collect()))
