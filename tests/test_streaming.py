@@ -91,3 +91,19 @@ def test_daily_arrivals_stream(spark, tmp_path):
         read_parquet_stream(spark, landing, ORDERS_SCHEMA, max_files_per_trigger=1), sink,
         str(tmp_path / "checkpoint")), sink)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, quality.daily_arrivals(df).collect()))
+
+
+def test_replayed_batch_rebuilds_the_same_version(spark, tmp_path):
+    # Feed lines made up for the test.
+    lines = feed_lines(spark, {"row_id": 1, "order_qty": "70", "received_at": LOADED + dt.timedelta(days=1)},
+                       {"row_id": 9, "order_qty": "90"})
+    stored = orders(spark, {"row_id": 1, "order_qty": 5}, {"row_id": 2, "order_qty": 6})
+    table, quarantine = str(tmp_path / "orders"), str(tmp_path / "quarantine")
+    apply = feed_stream.merge_batch(stored, table, quarantine, buckets=4)
+    apply(lines, 0)
+    first = sorted(map(tuple, feed_stream.current_table(spark, table, stored, buckets=4).collect()))
+    apply(lines, 0)
+    again = sorted(map(tuple, feed_stream.current_table(spark, table, stored, buckets=4).collect()))
+    expected = sorted(map(tuple, feed.upsert_orders(stored, feed.parse_feed(lines)).collect()))
+    assert first == again == expected
+    assert feed_stream.committed_versions(spark, table) == [0]
