@@ -8,6 +8,7 @@ written as Parquet, so scoring later needs no refit.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,12 +85,15 @@ def spike_forecast_job(spark: SparkSession, root: str, out: str | None = None) -
     """
     base = out or job_path(spark, "spike_job", root)
     orders = read_orders(spark, root)
-    series = hw.monthly_series(orders)
+    # The monthly series (one row per product-month) feeds the fit and the
+    # bundle; keeping it avoids a second pass over the order lines.
+    series = hw.monthly_series(orders).persist(StorageLevel.MEMORY_AND_DISK)
     write_table(hw.holt_winters_fit(series), base + "/models")
     models = spark.read.parquet(base + "/models")
     write_table(_bundle(orders, models, series), base + "/bundle", partition_by=["kind"])
     manifest = quality.run_manifest(models.where(F.col("status") == "fitted").select("name"), "")
     write_table(manifest, base + "/manifest")
+    series.unpersist()
     return spark.read.parquet(base + "/bundle")
 
 
@@ -129,9 +133,10 @@ def expiry_forecast_job(spark: SparkSession, root: str, out: str | None = None,
     under ``out`` and returns the forecast.
     """
     base = out or job_path(spark, "expiry_job", root)
-    series = _expiry_series(spark, root)
+    series = _expiry_series(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     write_table(ts.trend_seasonal_fit(series), base + "/models")
     models = spark.read.parquet(base + "/models")
     forecast = ts.forecast_horizon(ts.trend_seasonal_predict(models, ts.future_frame(series)), as_of)
     write_table(forecast, base + "/forecast")
+    series.unpersist()
     return spark.read.parquet(base + "/forecast")
