@@ -27,7 +27,7 @@ import zlib
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxchain.operators.dimensions import spread_by_name
@@ -243,3 +243,28 @@ SELECT p.name, cal.month AS ds, false AS is_future FROM p CROSS JOIN cal
 UNION ALL
 SELECT p.name, CAST(last + to_months(CAST(h AS INTEGER)) AS DATE), true FROM p, last, range(1, 13) t(h)
 """
+
+
+def backtest(series: DataFrame, holdout: int = 12) -> DataFrame:
+    """Score the model on each product's last ``holdout`` series dates.
+
+    Fitted on the earlier dates only, the model predicts the held-out ones;
+    the benchmark is the value 12 dates earlier (seasonal naive on a monthly
+    series).  ``skill`` is 1 - mae / naive_mae; ``coverage`` the share of
+    held-out values inside the predicted interval.
+    """
+    recent = Window.partitionBy("name").orderBy(F.desc("ds"))
+    ranked = (series.withColumn("_back", F.row_number().over(recent))
+              .withColumn("_naive", F.lag("y", 12).over(Window.partitionBy("name").orderBy("ds"))))
+    train = ranked.where(F.col("_back") > holdout).select("name", "ds", "y")
+    test = ranked.where(F.col("_back") <= holdout)
+    frame = test.select("name", "ds", F.lit(True).alias("is_future"))
+    predicted = trend_seasonal_predict(trend_seasonal_fit(train), frame)
+    scored = test.select("name", "ds", "y", "_naive").join(predicted, ["name", "ds"])
+    inside = (F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))
+    return (scored.groupBy("name")
+            .agg(F.count(F.lit(1)).alias("months"),
+                 F.avg(F.abs(F.col("yhat") - F.col("y"))).alias("mae"),
+                 F.avg(F.abs(F.col("_naive") - F.col("y"))).alias("naive_mae"),
+                 F.avg(F.when(inside, 1.0).otherwise(0.0)).alias("coverage"))
+            .withColumn("skill", F.when(F.col("naive_mae") > 0, 1 - F.col("mae") / F.col("naive_mae"))))

@@ -125,6 +125,12 @@ def forecast_table(spark: SparkSession, root: str, start: str = "2026-01-01",
     return ts.forecast_table(trend_seasonal_predict(spark, root), start, end)
 
 
+def trend_seasonal_backtest(spark: SparkSession, root: str, holdout: int = 12) -> DataFrame:
+    """Trend-seasonal error and interval coverage on each product's last
+    ``holdout`` expiry months against a seasonal-naive forecast."""
+    return ts.backtest(_expiry_series(spark, root), holdout)
+
+
 def expiry_forecast_job(spark: SparkSession, root: str, out: str | None = None,
                         as_of: str = AS_OF) -> DataFrame:
     """Fit, save and forecast the trend-seasonal model for every product.

@@ -134,3 +134,13 @@ def test_backtest_against_direct_computation(spark):
     assert got["mae"] == pytest.approx(np.mean(np.abs(forecast - y[36:])))
     assert got["naive_mae"] == pytest.approx(np.mean(np.abs(y[24:36] - y[36:])))
     assert got["skill"] == pytest.approx(1 - got["mae"] / got["naive_mae"])
+
+
+def test_trend_seasonal_backtest_on_a_planted_series(spark):
+    t = np.arange(60)
+    y = 400 + 3 * t + 60 * np.sin(2 * np.pi * t / 12)
+    got = ts.backtest(monthly_frame(spark, list(y))).collect()[0]
+    assert got["months"] == 12
+    naive = np.mean(np.abs(y[36:48] - y[48:]))
+    assert got["naive_mae"] == pytest.approx(naive)
+    assert got["mae"] < 0.05 * y.mean() and got["skill"] > 0.5
