@@ -68,3 +68,25 @@ def test_forest_holds_out(spark):
                           .where(F.col("order_date") < cut).collect()])
     assert 1 - np.mean((actual - predicted) ** 2) / np.var(actual) > 0.4
     assert np.mean(np.abs(actual - predicted)) < np.mean(np.abs(actual - train_mean))
+
+
+def test_invariants(spark, data_dir):
+    from rxchain.operators import features, geo
+    from rxchain.sources.tables import read_city_coords
+    root = os.path.join(data_dir, "odd")
+    orders = read_orders(spark, root)
+    coords = read_city_coords(spark, root)
+    points = geo.heat_points(orders, coords)
+    kept = points.select("row_id").distinct().join(orders.distinct(), "row_id")
+    assert (points.agg(F.sum("weight")).collect()[0][0]
+            == 2 * kept.agg(F.sum("order_qty")).collect()[0][0])
+    expiring = demand.monthly_expiring(orders)
+    dense = demand.dense_series(expiring)
+    assert dense.agg(F.sum("y")).collect()[0][0] == expiring.agg(F.sum("qty")).collect()[0][0]
+    ids = features.location_ids(orders).collect()
+    for role in {r["role"] for r in ids}:
+        numbers = sorted(int(r["location_id"].split("-")[1]) for r in ids if r["role"] == role)
+        assert numbers == list(range(1, len(numbers) + 1))
+    shuffled = orders.repartition(7)
+    assert (sorted(map(tuple, demand.monthly_demand(shuffled).collect()))
+            == sorted(map(tuple, demand.monthly_demand(orders).collect())))
