@@ -1,12 +1,12 @@
 """Packing documents into training sequences of balanced attention cost.
 
 Attention within a document costs a linear and a quadratic part of its length.
-Each task packs the documents of one record batch: pieces of a whole sequence
+Each task packs some megabytes of documents at a time: pieces of a whole sequence
 stand alone, and the remaining ends go, longest first, to the sequence of
 lowest cost that still has room for them.  Ends that fit nowhere whole are cut
 to fill the gaps that are left, so no sequence holds padding.  What doesn't
 fill a last whole sequence goes to shorter ones whose lengths are powers of
-two.  Packing needs no shuffle, and memory is bounded by one record batch.
+two.  Packing needs no shuffle, and memory is bounded by one such batch.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxchain.llm.corpus import read_documents, tokenizer_path
-from rxchain.llm.token_ids import TextEncoder
+from rxchain.llm.token_ids import TextEncoder, slices
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -76,9 +76,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
     def pack(batches):
         encoder = TextEncoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches):
             ids, lengths = encoder.encode(batch.column(1))
             ids = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4")
             lengths = lengths + 1

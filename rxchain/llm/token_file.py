@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rxchain.llm.corpus import new_folder, read_documents, tokenizer_path
-from rxchain.llm.token_ids import TextEncoder
+from rxchain.llm.token_ids import TextEncoder, slices
 
 END_ID = 2
 BLOCK_TOKENS = 1 << 20
@@ -80,7 +80,7 @@ def write_token_file(docs: DataFrame, tokenizer: str, path: str, end_id: int = E
         encoder = TextEncoder(tokenizer)
         kind = np.dtype("<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in slices(batches):
             ids, lengths = encoder.encode(batch.column(1))
             ids = np.insert(ids, np.cumsum(lengths), end_id).astype(kind)
             ends = np.cumsum(lengths + 1)

@@ -22,7 +22,21 @@ IRREGULAR_SPACE = r"[ \n]{2}|^ | $|[\t\v\f\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000
 LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 # Words on which every regex engine agrees about letters and digits.
 PLAIN_WORD = re.compile("[ \n!-~{}]*".format(LATIN[6:]))
-MEMO_WORDS = 1 << 19
+MEMO_WORDS = 1 << 18
+SLICE_BYTES = 8 << 20
+
+
+def slices(batches, column: int = 1, size: int = SLICE_BYTES):
+    """Cut record batches so that each holds texts of about ``size`` bytes (one
+    text at least), which bounds the memory for their ids."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < batch.num_rows:
+            before = int(ends[first - 1]) if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(first, last - first)
+            first = last
 
 
 def pretoken_pattern(wording: str):
