@@ -185,7 +185,7 @@ def unique_ranges(texts: DataFrame, length: int) -> DataFrame:
     return found[0].unionByName(found[1]).unionByName(found[2])
 
 
-def kept_parts(length: int):
+def kept_parts(length: int, whole_characters: bool):
     """A task function that removes repeated strings, given each text's unique
     ranges: yields the row's columns, the bytes kept and the spans removed."""
     def remove(batches):
@@ -207,7 +207,8 @@ def kept_parts(length: int):
                 steps[repeated + length] -= 1
                 gone = np.cumsum(steps)[:len(data)] > 0
                 edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
-                kept.append(data[~gone].tobytes())
+                left = data[~gone].tobytes()
+                kept.append(left.decode("utf-8", "ignore").encode("utf-8") if whole_characters else left)
                 spans.append([{"start": a, "length": b - a} for a, b in edges.tolist()])
             rest = [c for c in batch.schema.names if c not in ("text", "ranges")]
             spans = pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))
@@ -218,7 +219,7 @@ def kept_parts(length: int):
 
 
 def remove_repeats(docs: DataFrame, length: int = STRING_BYTES, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes (199 to 255
     are practical) that also starts elsewhere in the corpus.
 
@@ -227,12 +228,14 @@ def remove_repeats(docs: DataFrame, length: int = STRING_BYTES, id_col: str = "d
     ``kept`` (the remaining bytes) and ``removed`` (spans).  A null or short
     text keeps all; repeated rows lose all if they are long enough, as each
     occurs elsewhere; an empty table stays empty; other columns are ignored.
+    A string may end inside a character; ``whole_characters`` drops what is
+    left of it, so that ``kept`` is valid text.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("row_id"), F.coalesce(F.col(text_col), F.lit("")).alias("t")).select(
         F.coalesce("row_id", F.lit(-1)).alias("id"), F.xxhash64("row_id", "t").alias("key"), F.encode("t", "UTF-8").alias("text"))
     unique = unique_ranges(texts, length).groupBy("id", "key").agg(F.collect_list(F.struct("at", "n")).alias("ranges"))
     return texts.join(unique, ["id", "key"], "left").select("id", "key", "text", "ranges").mapInArrow(
-        kept_parts(length), "id long, key long, n_bytes long, kept binary, removed array<struct<start: long, length: long>>")
+        kept_parts(length, whole_characters), "id long, key long, n_bytes long, kept binary, removed array<struct<start: long, length: long>>")
 
 
 def without_repeats(spark: SparkSession, root: str) -> DataFrame:
