@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxchain.llm.corpus import fresh_name, read_documents, small_side
+from rxchain.llm.corpus import fresh_name, let, read_documents, small_side, stored
 
 MIN_DOCUMENTS = 10
 MIN_NEW_SHARE = 0.5
@@ -26,9 +26,9 @@ VARIABLE_FIELD = r"(?<!\S)[^\s\d]*+\d\S*"
 def template(line: Column) -> Column:
     """Hash of the leaf that a line reaches; null for a blank line."""
     fields = F.trim(F.when(line.rlike(r"\d"), F.regexp_replace(line, VARIABLE_FIELD, "<*>")).otherwise(line))
-    tokens = F.regexp_count(fields, F.lit(r"\S++"))
-    lead = F.substring_index(fields, " ", LEADING_TOKENS)
-    return F.when(tokens > 0, F.xxhash64(tokens, lead, F.substring(fields, F.length(lead) + 1, F.length(fields))))
+    lead = lambda f: F.substring_index(f, " ", LEADING_TOKENS)
+    return let(fields, lambda f: F.when(f != "", F.xxhash64(
+        F.length(f) - F.length(F.replace(f, F.lit(" "), F.lit(""))), lead(f), f)))
 
 
 def recurring_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -52,20 +52,20 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id
     and a null text stays null.  Repeated rows are treated alike.  With
     ``dropped_col``, a column of that name counts the removed lines.
     """
-    key, gone, lines = (fresh_name(docs, c) for c in ("text_key", "gone", "text_lines"))
+    key, gone = (fresh_name(docs, c) for c in ("text_key", "gone"))
     docs = docs.withColumn(key, F.xxhash64(F.col(id_col), F.col(text_col)))
-    templates = F.transform(F.split(F.col(text_col), "\n"), template)
-    parsed = docs.select(F.col(id_col).alias("id"), F.col(key).alias("key"), templates.alias("templates"))
+    lines = F.split(F.col(text_col), "\n")
+    parsed = stored(docs.select(F.col(id_col).alias("id"), F.col(key).alias("key"),
+                                F.transform(lines, template).alias("templates")), "line_templates")
     recurring = small_side(recurring_templates(parsed, min_documents), "recurring_templates")
-    hits = parsed.select("key", F.explode("templates").alias("template")).join(recurring, "template")
-    hits = small_side(hits.groupBy(F.col("key").alias(key)).agg(F.collect_set("template").alias(gone)), "recurring_lines")
-    kept = F.filter(F.split(F.col(text_col), "\n"), lambda line: ~F.coalesce(F.array_contains(F.col(gone), template(line)), F.lit(False)))
-    joined = docs.join(hits, key, "left").withColumn(lines, F.when(F.col(gone).isNotNull(), kept))
+    hits = parsed.select("key", F.posexplode("templates").alias("line", "template")).join(recurring, "template")
+    hits = small_side(hits.groupBy(F.col("key").alias(key)).agg(F.collect_set("line").alias(gone)), "recurring_lines")
+    kept = F.filter(lines, lambda line, i: ~F.array_contains(F.col(gone), i))
+    joined = docs.join(hits, key, "left")
     if dropped_col:
-        joined = joined.withColumn(dropped_col, F.when(F.col(gone).isNull(), 0).otherwise(
-            F.size(F.split(F.col(text_col), "\n")) - F.size(lines)).cast("long"))
-    text = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(F.array_join(lines, "\n"))
-    return joined.withColumn(text_col, text).drop(key, gone, lines)
+        joined = joined.withColumn(dropped_col, F.when(F.col(gone).isNull(), 0).otherwise(F.size(gone)).cast("long"))
+    text = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    return joined.withColumn(text_col, text).drop(key, gone)
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
