@@ -22,8 +22,8 @@ IRREGULAR_SPACE = r"[ \n]{2}|^ | $|[\t\v\f\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000
 LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 # Words on which every regex engine agrees about letters and digits.
 PLAIN_WORD = re.compile("[ \n!-~{}]*".format(LATIN[6:]))
-MEMO_WORDS = 1 << 18
-SLICE_BYTES = 8 << 20
+MEMO_WORDS = 1 << 19
+SLICE_BYTES = 16 << 20
 
 
 def slices(batches, column: int = 1, size: int = SLICE_BYTES):
@@ -83,9 +83,14 @@ class TextEncoder:
 
     def word_ids(self, word: str) -> bytes:
         """Ids of one word with the space before it, as 32-bit integers."""
-        if not PLAIN_WORD.fullmatch(word):
-            return self.whole_ids(word)
-        return b"".join(map(self.piece_ids, self.pattern.findall(word.lower() if self.lower else word)))
+        ids = self.memo.get(word)
+        if ids is None:
+            if PLAIN_WORD.fullmatch(word):
+                ids = b"".join(map(self.piece_ids, self.pattern.findall(word.lower() if self.lower else word)))
+            else:
+                ids = self.whole_ids(word)
+            self.memo[word] = ids
+        return ids
 
     def piece_ids(self, piece: str) -> bytes:
         ids = self.memo.get(piece)
