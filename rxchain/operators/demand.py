@@ -96,18 +96,30 @@ def demand_matrix(monthly: DataFrame, products: list[str] | None = None) -> Data
     """Month-by-product table, one column per product, gaps filled with 0.
 
     Without ``products`` the distinct names are looked up first (a category
-    list, not data); pass them to keep the plan to one pass.
+    list, not data); pass them to keep the plan to one pass.  Of names that
+    differ only in case, which tables take for one column, all but the first
+    in code-point order get a suffix: ``_2``, ``_3`` and so on.
     """
-    grouped = monthly.groupBy("month")
-    pivoted = (grouped.pivot("name", products) if products is not None
-               else grouped.pivot("name"))
-    out = pivoted.agg(F.sum("qty"))
-    # Product names may differ only in case, which column resolution treats
-    # as one name, so the gap fill addresses columns by position.
-    names = out.columns
-    slots = ["c{}".format(i) for i in range(len(names))]
-    filled = out.toDF(*slots).fillna(0, subset=slots[1:])
-    return filled.toDF(*names).orderBy(names[0])
+    if products is None:
+        products = [r["name"] for r in monthly.select("name").where("name is not null").distinct().collect()]
+    products = sorted(products)
+    out = monthly.groupBy("month").pivot("name", products).agg(F.sum("qty"))
+    slots = ["c{}".format(i) for i in range(len(products))]
+    filled = out.toDF("month", *slots).fillna(0, subset=slots)
+    return filled.toDF("month", *column_names(products)).orderBy("month")
+
+
+def column_names(products: list[str]) -> list[str]:
+    """Product names made unique when case is ignored."""
+    taken, names = {"month", *(p.lower() for p in products)}, []
+    used = {"month"}
+    for product in products:
+        name, number = product, 2
+        while name.lower() in used or (name != product and name.lower() in taken):
+            name, number = "{}_{}".format(product, number), number + 1
+        used.add(name.lower())
+        names.append(name)
+    return names
 
 
 def dense_series(monthly: DataFrame, calendar: str = "observed") -> DataFrame:

@@ -267,7 +267,9 @@ FROM l GROUP BY ALL
 def order_rule_audit(df: DataFrame, catalog: DataFrame, as_of: str = AS_OF,
                      low: int = LOW_STOCK, high: int = HIGH_STOCK) -> DataFrame:
     """One row per line with a flag per rule and the number of broken rules."""
-    lines = attach_catalog(distinct_orders(df), catalog)
+    # Copies of a line have equal flags, so they are removed once only the
+    # flags are left to shuffle.
+    lines = attach_catalog(df, catalog)
     day = F.to_date(F.lit(as_of))
     stage = F.col("current_stage")
     rms, dis, ret = stage == "RMS", stage == "Dis", stage == "Ret"
@@ -288,7 +290,7 @@ def order_rule_audit(df: DataFrame, catalog: DataFrame, as_of: str = AS_OF,
         .otherwise(F.col("stock_status").isNull())
     flags = {"catalog_ok": catalog_ok, "location_ok": location_ok, "ageing_ok": ageing_ok,
              "measures_ok": measures_ok, "status_ok": status_ok}
-    flagged = lines.select("row_id", *[F.coalesce(v, F.lit(False)).alias(k) for k, v in flags.items()])
+    flagged = lines.select("row_id", *[F.coalesce(v, F.lit(False)).alias(k) for k, v in flags.items()]).distinct()
     violations = sum((F.when(F.col(k), 0).otherwise(1) for k in flags), F.lit(0))
     return flagged.withColumn("violations", violations.cast("int"))
 

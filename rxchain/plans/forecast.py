@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxchain.operators import demand, holt_winters as hw, quality, trend_seasonal as ts
+from rxchain.operators import demand, holt_winters as hw, trend_seasonal as ts
 from rxchain.session import job_path
 from rxchain.sources.tables import read_orders
 from rxchain.sources.writers import write_table
@@ -91,7 +91,9 @@ def spike_forecast_job(spark: SparkSession, root: str, out: str | None = None) -
     write_table(hw.holt_winters_fit(series), base + "/models")
     models = spark.read.parquet(base + "/models")
     write_table(_bundle(orders, models, series), base + "/bundle", partition_by=["kind"])
-    manifest = quality.run_manifest(models.where(F.col("status") == "fitted").select("name"), "")
+    manifest = models.where(F.col("status") == "fitted").select(
+        F.col("name").alias("medicine_name"), F.lit(base + "/models").alias("model_table"),
+        F.lit(base + "/bundle").alias("series_table"))
     write_table(manifest, base + "/manifest")
     series.unpersist()
     return spark.read.parquet(base + "/bundle")
@@ -127,22 +129,21 @@ def forecast_table(spark: SparkSession, root: str, start: str = "2026-01-01",
 
 def trend_seasonal_backtest(spark: SparkSession, root: str, holdout: int = 12) -> DataFrame:
     """Trend-seasonal error and interval coverage on each product's last
-    ``holdout`` expiry months against a seasonal-naive forecast."""
-    return ts.backtest(_expiry_series(spark, root), holdout)
+    ``holdout`` order months against a seasonal-naive forecast: the series that
+    :func:`forecast_backtest` uses, so the two models can be compared."""
+    return ts.backtest(hw.monthly_series(read_orders(spark, root)), holdout)
 
 
-def expiry_forecast_job(spark: SparkSession, root: str, out: str | None = None,
-                        as_of: str = AS_OF) -> DataFrame:
+def expiry_forecast_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fit, save and forecast the trend-seasonal model for every product.
 
-    Writes the model table and the forecast (up to a year after ``as_of``)
-    under ``out`` and returns the forecast.
+    Writes the model table and the forecast (every series month and the 12
+    months after the last one) under ``out`` and returns the forecast.
     """
     base = out or job_path(spark, "expiry_job", root)
     series = _expiry_series(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     write_table(ts.trend_seasonal_fit(series), base + "/models")
     models = spark.read.parquet(base + "/models")
-    forecast = ts.forecast_horizon(ts.trend_seasonal_predict(models, ts.future_frame(series)), as_of)
-    write_table(forecast, base + "/forecast")
+    write_table(ts.trend_seasonal_predict(models, ts.future_frame(series)), base + "/forecast")
     series.unpersist()
     return spark.read.parquet(base + "/forecast")

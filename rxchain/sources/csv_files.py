@@ -53,7 +53,10 @@ DISPLAY_HEADERS = {
     "Retailer ID": "retailer_id",
 }
 
-EXTRA_TYPES = {"row_id": T.LongType(), "loaded_at": T.TimestampType()}
+EXTRA_TYPES = {"row_id": T.LongType(), "loaded_at": T.TimestampType(),
+               **dict.fromkeys(["order_shortfall", "expiry_risk_score", "turnover_ratio", "supply_chain_velocity",
+                                "stage_transition_time", "time_to_critical", "predicted_expiry_waste",
+                                "anomaly_score", "lead_time"], T.DoubleType())}
 
 
 def _typed(name: str, dtype: T.DataType):
@@ -66,6 +69,8 @@ def _typed(name: str, dtype: T.DataType):
         return parse_integer_text(text, "int").alias(name)
     if isinstance(dtype, T.TimestampType):
         return F.try_to_timestamp(text).alias(name)
+    if isinstance(dtype, T.DoubleType):
+        return F.expr("try_cast(`{}` AS DOUBLE)".format(name)).alias(name)
     return F.when(text != "", text).alias(name)
 
 
@@ -74,7 +79,9 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Columns beyond the order fields (``row_id``, ``loaded_at``, feature
     columns) are kept: known ones typed, others as text.  A header repeated
-    in the file is read once.
+    in the file is read once.  Files without ``row_id`` get one by file order;
+    write the result once before using the ids in several jobs, as they change
+    when files are added.
     """
     raw = trim_headers(spark.read.option("header", True).option("escape", '"')
                        .option("multiLine", True).csv(path))
@@ -88,7 +95,10 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
         keep.append(i)
     raw = raw.select(*[raw.columns[i] for i in keep]).toDF(*names)
     types = {**dict(ORDER_FIELDS), **EXTRA_TYPES}
-    return raw.select(*[_typed(c, types[c]) if c in types else F.col(c) for c in raw.columns])
+    typed = raw.select(*[_typed(c, types[c]) if c in types else F.col(c) for c in raw.columns])
+    if "row_id" in names:
+        return typed
+    return typed.select(F.monotonically_increasing_id().alias("row_id"), "*")
 
 
 def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from rxchain.operators.demand import monthly_demand
 from rxchain.sources.csv_files import read_locations_csv, read_orders_csv
 from rxchain.sources.tables import ORDER_FIELD_NAMES
 from rxchain.sources.writers import write_table
@@ -14,10 +15,11 @@ from builders import orders
 def test_csv_round_trip_keeps_values_and_nulls(spark, tmp_path):
     df = orders(spark, {"description": 'Tablet, "film coated"\nsecond line', "sales_qty": None,
                         "order_date": None},
-                {"name": "Kalvix (SR) 75", "days_to_expiry": -5})
+                {"name": "Kalvix (SR) 75 ", "days_to_expiry": -5,
+                 "loaded_at": dt.datetime(2024, 1, 5, 10, 20, 30, 123456)})
     path = str(tmp_path / "orders_csv")
-    write_table(df.select("row_id", *ORDER_FIELD_NAMES), path, fmt="csv")
-    back = read_orders_csv(spark, path).select("row_id", *ORDER_FIELD_NAMES)
+    write_table(df, path, fmt="csv")
+    back = read_orders_csv(spark, path).select(df.columns)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.select(back.columns).collect()))
 
 
@@ -29,6 +31,9 @@ def test_display_headers_and_zero_fractions(spark, tmp_path):
     rows = read_orders_csv(spark, str(path)).collect()
     assert rows[0]["name"] == "Feverol 500" and rows[0]["order_qty"] == 1230
     assert rows[0]["order_date"] == dt.date(2024, 1, 5) and rows[0]["sales_qty"] is None
+    assert len({r["row_id"] for r in rows}) == 2
+    months = monthly_demand(read_orders_csv(spark, str(path))).collect()
+    assert [(r["name"], r["qty"]) for r in months] == [("Feverol 500", 1230)]
     assert rows[1]["order_qty"] is None and rows[1]["order_date"] is None and rows[1]["sales_qty"] == 12
 
 

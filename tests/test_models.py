@@ -121,7 +121,8 @@ def test_shelf_life_model_learns_and_reloads(spark, planted_orders, tmp_path):
 def test_unseen_location_encodes_to_zeros(spark, planted_orders):
     model, _, _ = sl.fit_shelf_life_model(planted_orders)
     unseen = feature_table(orders(spark, {"current_stage_location": "Nowhere", "retailer_location": "Nowhere"}))
-    assert sl.score_shelf_life(model, unseen).count() == 1
+    row = model.transform(unseen).first()
+    assert row["retailer_location_vec"].numNonzeros() == row["current_stage_location_vec"].numNonzeros() == 0
 
 
 def test_backtest_against_direct_computation(spark):
