@@ -1,122 +1,57 @@
 """Continuous upsert of the text order feed into the order table.
 
-Every micro-batch of feed lines is parsed, its unreadable lines are written
-to a quarantine folder for that batch, and its clean lines are merged into
-the order table.  The table is split into ``buckets`` hash buckets of
-``row_id``; a batch rewrites only the buckets its lines touch:
-
-- batch ``b`` reads, for each touched bucket, the newest committed version
-  older than ``b`` (or the bucket's rows of the initial table), merges, and
-  writes ``version=<b>/bucket=<k>`` for those buckets;
-- it then writes the commit marker ``_commits/<b>``; readers see only
-  committed versions.
-
-A batch replayed after a failure reads the same inputs and overwrites its
-own uncommitted version, so the result does not depend on failures.  The
-merge rule (newest clean version of a line wins, unless the stored row was
-loaded later) is associative, so any batching of the feed gives the table a
-single merge of the whole feed would give.  Older versions stay in place for
-readers and audits; removing them is left to the table's retention policy.
+Every micro-batch of feed lines is parsed.  Its clean lines go to a folder named
+by the batch, with the time and id that order them, and its unreadable lines to
+a quarantine folder of the same kind.  A batch therefore costs only its own
+lines.  The current table is the original one merged with all clean lines so
+far, by the rule of the batch job, so batch boundaries do not matter.  A batch
+replayed after a failure replaces its own folder and changes nothing.
+
+To fold the lines into a new order table, write :func:`current_table` to a new
+path and start the next stream from it with a new lines folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
-from rxchain.sources.feed import parse_feed, quarantine, upsert_orders
+from rxchain.sources.feed import parse_feed, quarantine, upsert_orders, valid_lines
 from rxchain.streaming.sources import run_to_end
 
-BUCKETS = 64
-COMMITS = "_commits"
-
-
-def bucket_of(row_id: Column, buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(row_id), F.lit(buckets)).cast("int")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def _children(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
-    fs, hpath, _ = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath)
-            if s.getPath().getName().startswith(prefix)]
-
-
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    return sorted(int(n) for n in _children(spark, "{}/{}".format(table, COMMITS)) if n.isdigit())
 
+def batch_path(folder: str, batch_id: int) -> str:
+    return "{}/batch={:012d}".format(folder.rstrip("/"), batch_id)
 
-def version_path(table: str, version: int) -> str:
-    return "{}/version={:012d}".format(table.rstrip("/"), version)
 
-
-def bucket_versions(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
-    """Newest committed version of each rewritten bucket (older than ``before``)."""
-    latest: dict[int, int] = {}
-    for version in committed_versions(spark, table):
-        if before is not None and version >= before:
-            continue
-        for name in _children(spark, version_path(table, version), "bucket="):
-            latest[int(name.split("=", 1)[1])] = version
-    return latest
-
-
-def current_table(spark: SparkSession, table: str, initial: DataFrame,
-                  before: int | None = None, only: list[int] | None = None,
-                  buckets: int = BUCKETS) -> DataFrame:
-    """The table as of the committed versions (older than ``before``),
-    optionally restricted to the buckets in ``only``."""
-    latest = bucket_versions(spark, table, before)
-    wanted = set(range(buckets)) if only is None else set(only)
-    rewritten = sorted(k for k in latest if k in wanted)
-    untouched = sorted(wanted - set(rewritten))
-    parts = initial.where(bucket_of(F.col("row_id"), buckets).isin(untouched)) if untouched else None
-    if rewritten:
-        paths = ["{}/bucket={}".format(version_path(table, latest[k]), k) for k in rewritten]
-        stored = spark.read.parquet(*paths).select(*initial.columns)
-        parts = stored if parts is None else parts.unionByName(stored)
-    return parts if parts is not None else initial.limit(0)
-
-
-def _commit(spark: SparkSession, table: str, version: int) -> None:
-    fs, hpath, _ = _fs(spark, "{}/{}/{:012d}".format(table, COMMITS, version))
-    fs.create(hpath, True).close()
-
-
-def merge_batch(initial: DataFrame, table: str, quarantine_root: str, buckets: int = BUCKETS):
-    """``foreachBatch`` function merging one batch of raw feed lines."""
+def keep_batch(lines: str, quarantine_root: str):
+    """``foreachBatch`` function storing one batch of raw feed lines."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = parse_feed(batch, keep_raw=True)
-        (quarantine(parsed).write.mode("overwrite")
-         .parquet("{}/batch={:012d}".format(quarantine_root.rstrip("/"), batch_id)))
-        clean = parsed.drop("raw_values").where(F.size("bad_fields") == 0)
-        touched = [r[0] for r in clean.select(bucket_of(F.col("row_id"), buckets)).distinct().collect()]
-        if touched:
-            stored = current_table(spark, table, initial, before=batch_id, only=touched, buckets=buckets)
-            merged = upsert_orders(stored, clean).withColumn("bucket", bucket_of(F.col("row_id"), buckets))
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(version_path(table, batch_id))
-        _commit(spark, table, batch_id)
+        quarantine(parsed).write.mode("overwrite").parquet(batch_path(quarantine_root, batch_id))
+        valid_lines(parsed).drop("raw_values").write.mode("overwrite").parquet(batch_path(lines, batch_id))
     return apply
 
 
-def start_feed_upsert(feed: DataFrame, initial: DataFrame, table: str, quarantine_root: str,
-                      checkpoint: str, available_now: bool = True, buckets: int = BUCKETS):
-    """Start merging the streamed feed into the bucketed table ``table``."""
-    writer = (feed.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(merge_batch(initial, table, quarantine_root, buckets)))
+def current_table(spark: SparkSession, lines: str, initial: DataFrame) -> DataFrame:
+    """``initial`` merged with every clean line that has arrived."""
+    try:
+        arrived = spark.read.parquet(lines).drop("batch")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return initial.distinct()
+    return upsert_orders(initial, arrived)
+
+
+def start_feed_upsert(feed: DataFrame, lines: str, quarantine_root: str, checkpoint: str,
+                      available_now: bool = True):
+    """Start storing the clean lines of the streamed feed under ``lines``."""
+    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep_batch(lines, quarantine_root))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def finish_upsert(spark: SparkSession, query, table: str, initial: DataFrame,
-                  buckets: int = BUCKETS) -> DataFrame:
+def finish_upsert(spark: SparkSession, query, lines: str, initial: DataFrame) -> DataFrame:
     run_to_end(query)
-    return current_table(spark, table, initial, buckets=buckets)
+    return current_table(spark, lines, initial)

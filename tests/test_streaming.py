@@ -67,13 +67,13 @@ def test_feed_upsert_stream_matches_batch(spark, tmp_path):
         {"row_id": 1, "order_qty": "n/a", "received_at": LOADED + dt.timedelta(days=3)},
         {"row_id": 1, "order_qty": "900", "received_at": LOADED + dt.timedelta(days=4)})
     stored = orders(spark, {"row_id": 1, "order_qty": 5}, {"row_id": 2, "order_qty": 6})
-    table, quarantine = str(tmp_path / "orders"), str(tmp_path / "quarantine")
+    arrived, quarantine = str(tmp_path / "lines"), str(tmp_path / "quarantine")
     checkpoint = str(tmp_path / "checkpoint")
     for part, ids in (("part=1", [1, 2]), ("part=2", [3, 4])):
         _drop(lines.where(lines.line_id.isin(ids)), landing, part)
         stream = read_parquet_stream(spark, landing, FEED_SCHEMA, max_files_per_trigger=1)
         merged = feed_stream.finish_upsert(
-            spark, feed_stream.start_feed_upsert(stream, stored, table, quarantine, checkpoint), table, stored)
+            spark, feed_stream.start_feed_upsert(stream, arrived, quarantine, checkpoint), arrived, stored)
     expected = feed.upsert_orders(stored, feed.parse_feed(lines))
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, expected.collect()))
     assert spark.read.parquet(quarantine).count() == 1
@@ -93,17 +93,17 @@ def test_daily_arrivals_stream(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, quality.daily_arrivals(df).collect()))
 
 
-def test_replayed_batch_rebuilds_the_same_version(spark, tmp_path):
-    # Feed lines made up for the test.
-    lines = feed_lines(spark, {"row_id": 1, "order_qty": "70", "received_at": LOADED + dt.timedelta(days=1)},
-                       {"row_id": 9, "order_qty": "90"})
+def test_batch_boundaries_and_replays_change_nothing(spark, tmp_path):
+    # Feed lines made up for the test: two versions received at the same time.
+    same = LOADED + dt.timedelta(days=1)
+    lines = feed_lines(spark, {"row_id": 1, "order_qty": "700", "received_at": same},
+                       {"row_id": 1, "order_qty": "900", "received_at": same})
     stored = orders(spark, {"row_id": 1, "order_qty": 5}, {"row_id": 2, "order_qty": 6})
-    table, quarantine = str(tmp_path / "orders"), str(tmp_path / "quarantine")
-    apply = feed_stream.merge_batch(stored, table, quarantine, buckets=4)
-    apply(lines, 0)
-    first = sorted(map(tuple, feed_stream.current_table(spark, table, stored, buckets=4).collect()))
-    apply(lines, 0)
-    again = sorted(map(tuple, feed_stream.current_table(spark, table, stored, buckets=4).collect()))
     expected = sorted(map(tuple, feed.upsert_orders(stored, feed.parse_feed(lines)).collect()))
-    assert first == again == expected
-    assert feed_stream.committed_versions(spark, table) == [0]
+    for order in ((1, 2), (2, 1)):
+        arrived = str(tmp_path / "lines{}".format(order[0]))
+        apply = feed_stream.keep_batch(arrived, str(tmp_path / "quarantine"))
+        assert feed_stream.current_table(spark, arrived, stored).count() == 2
+        for batch_id, line_id in [*enumerate(order), (1, order[1])]:
+            apply(lines.where(lines.line_id == line_id), batch_id)
+        assert sorted(map(tuple, feed_stream.current_table(spark, arrived, stored).collect())) == expected
