@@ -21,6 +21,8 @@ from rxchain.llm.corpus import read_documents, tokenizer_path
 from rxchain.llm.token_ids import slices
 
 SPACE = "▁"
+# Bytes of text encoded at a time; encodings take many times the text's size.
+SLICE_BYTES = 2 << 20
 UNIGRAM, BPE = 1, 2
 # Types of pieces.
 UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 2, 3, 4, 5, 6
@@ -112,7 +114,7 @@ def encode_pieces(docs: DataFrame, model: str, threads: int = 2, id_col: str = "
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         tokenizer = build_tokenizer(model)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             texts = pc.fill_null(batch.column(1), "").to_pylist()
             ids = [e.ids if t else [] for e, t in zip(tokenizer.encode_batch_fast(texts, add_special_tokens=False), texts)]
             back = tokenizer.decode_batch(ids, skip_special_tokens=False)
