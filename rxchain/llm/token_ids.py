@@ -22,8 +22,8 @@ IRREGULAR_SPACE = r"[ \n]{2}|^ | $|[\t\v\f\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000
 LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 # Words on which every regex engine agrees about letters and digits.
 PLAIN_WORD = re.compile("[ \n!-~{}]*".format(LATIN[6:]))
-MEMO_WORDS = 1 << 19
-SLICE_BYTES = 16 << 20
+MEMO_WORDS = 1 << 18
+SLICE_BYTES = 4 << 20
 
 
 def slices(batches, column: int = 1, size: int = SLICE_BYTES):
