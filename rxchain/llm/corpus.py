@@ -52,6 +52,22 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return output_path(spark, name, uuid.uuid4().hex)
 
 
+def once_per_worker(spark: SparkSession, build, *args):
+    """A function for tasks that returns ``build(*args)``, built once in each
+    Python worker: a worker keeps a broadcast value from task to task.
+
+    Tokenizers need this, as each one that is dropped leaves some megabytes
+    of its cache behind in the process.
+    """
+    kept = spark.sparkContext.broadcast({})
+
+    def get():
+        if "built" not in kept.value:
+            kept.value["built"] = build(*args)
+        return kept.value["built"]
+    return get
+
+
 BROADCAST_ROWS = 1_000_000
 
 

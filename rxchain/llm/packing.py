@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxchain.llm.corpus import read_documents, tokenizer_path
+from rxchain.llm.corpus import once_per_worker, read_documents, tokenizer_path
 from rxchain.llm.token_ids import TextEncoder, slices
 
 SEQUENCE_TOKENS = 2048
@@ -73,8 +73,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
     A null or empty text is its end id alone; repeated rows are packed each by
     itself; an empty table gives no pieces; other columns are ignored.
     """
+    get_encoder = once_per_worker(docs.sparkSession, TextEncoder, tokenizer)
+
     def pack(batches):
-        encoder = TextEncoder(tokenizer)
+        encoder = get_encoder()
         sequence = TaskContext.get().partitionId() << 33
         for batch in slices(batches):
             ids, lengths = encoder.encode(batch.column(1))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxchain.llm.corpus import read_documents, tokenizer_path
+from rxchain.llm.corpus import once_per_worker, read_documents, tokenizer_path
 from rxchain.llm.token_ids import slices
 
 SPACE = "▁"
@@ -110,10 +110,12 @@ def encode_pieces(docs: DataFrame, model: str, threads: int = 2, id_col: str = "
     A null or empty text has no ids and round-trips as empty.  Repeated rows
     are encoded each; an empty table stays empty; other columns are ignored.
     """
+    get_tokenizer = once_per_worker(docs.sparkSession, build_tokenizer, model)
+
     def encode(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-        tokenizer = build_tokenizer(model)
+        tokenizer = get_tokenizer()
         for batch in slices(batches, size=SLICE_BYTES):
             texts = pc.fill_null(batch.column(1), "").to_pylist()
             ids = [e.ids if t else [] for e, t in zip(tokenizer.encode_batch_fast(texts, add_special_tokens=False), texts)]

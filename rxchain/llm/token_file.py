@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rxchain.llm.corpus import new_folder, read_documents, tokenizer_path
+from rxchain.llm.corpus import new_folder, once_per_worker, read_documents, tokenizer_path
 from rxchain.llm.token_ids import TextEncoder, slices
 
 END_ID = 2
@@ -76,8 +76,10 @@ def write_token_file(docs: DataFrame, tokenizer: str, path: str, end_id: int = E
     other, ordered by a hash of their text; rows without an id come first.  An
     empty table gives a file without blocks; other columns are ignored.
     """
+    get_encoder = once_per_worker(docs.sparkSession, TextEncoder, tokenizer)
+
     def encode(batches):
-        encoder = TextEncoder(tokenizer)
+        encoder = get_encoder()
         kind = np.dtype("<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         part, before = TaskContext.get().partitionId(), 0
         for batch in slices(batches):

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
-from rxchain.llm.corpus import tokenizer_path
+from rxchain.llm.corpus import once_per_worker, tokenizer_path
 from rxchain.llm.packing import pack_documents
 from rxchain.llm.sentence_pieces import encode_pieces
 from rxchain.llm.token_file import Boundaries, read_token_file, write_token_file
@@ -54,3 +55,14 @@ def test_sentence_pieces_equal_the_original_library(documents, texts):
     rows = {r.id: r for r in encode_pieces(documents, path).collect()}
     assert [np.frombuffer(rows[i].ids, "<u4").tolist() for i in range(len(texts))] == [original.encode(t or "") for t in texts]
     assert all(r.round_trip for r in rows.values())
+
+
+def test_workers_keep_what_they_built(spark):
+    get = once_per_worker(spark, object)
+
+    def look(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"worker": [os.getpid()], "built": [id(get())]})
+
+    rows = spark.range(0, 64, 1, 32).mapInArrow(look, "worker long, built long").distinct().collect()
+    assert len(rows) == len({row.worker for row in rows})
