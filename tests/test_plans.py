@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from rxchain.plans import demand, inventory, network
+from rxchain.plans import demand, inventory, network, shelf_life
 
 
 def plan_of(df) -> str:
@@ -41,3 +41,10 @@ def test_feature_table_shuffles_once(spark, data_dir):
     wide = [line for line in plan.split("\n")
             if "Exchange hashpartitioning" in line and "description" in line]
     assert len(wide) == 1
+
+
+def test_shelf_life_reports_read_only_their_columns(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    plan = plan_of(shelf_life.shelf_life_features(spark, root))
+    assert "sales_qty" in plan and "Join" not in plan
+    assert "description" not in plan and "location" not in plan.replace("Location:", "")
