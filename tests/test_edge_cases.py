@@ -211,7 +211,7 @@ def test_exact_median_against_numpy(spark):
     values = np.concatenate([rng.lognormal(0, 4, 2001), rng.integers(-3, 3, 500).astype(float),
                              [1e13, -0.0, 0.0]])
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    got = statistics.exact_medians(df, ["v"], buckets=8).collect()[0]
+    got = statistics.exact_medians(df, ["v"], accuracy=8).collect()[0]
     assert got["median"] == float(np.median(values)) and got["non_null"] == values.size
     approx = statistics.approx_medians(df, ["v"]).collect()[0]["approx_median"]
     ranks = np.sort(values)
