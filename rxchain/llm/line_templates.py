@@ -4,10 +4,12 @@ A line's way through the tree is its number of tokens, then its leading tokens,
 then the rest, where every field with a digit counts as variable.  Lines that
 end at one leaf are one template, such as ``Page <*> of <*>``.
 
-Boilerplate appears between ever different neighbours, while the lines of a
-copied document keep theirs.  So a template recurs when many documents bring it
-in a new context, and those are at least half of all its lines.  Copies of a
-document therefore keep their text.  Everything is built-in expressions.
+Boilerplate appears in documents that otherwise differ, while the lines of a
+copied document come with the rest of it.  So a template recurs when many
+documents bring it beside text of their own.  A line is a document's own when
+none of its parts is frequent, which an edited copy of a frequent line does not
+pass.  Copies of a document therefore keep their text.  Everything is built-in
+expressions.
 """
 
 from __future__ import annotations
@@ -19,29 +21,56 @@ from rxchain.llm.corpus import fresh_name, let, read_documents, small_side, stor
 
 MIN_DOCUMENTS = 10
 MIN_NEW_SHARE = 0.5
+# Share of a document's characters that must be its own.
+MIN_OWN_SHARE = 0.1
 LEADING_TOKENS = 3
+PART_TOKENS = 5
+PARTS = ("first", "middle", "last")
 VARIABLE_FIELD = r"(?<!\S)[^\s\d]*+\d\S*"
 
 
-def template(line: Column) -> Column:
-    """Hash of the leaf that a line reaches; null for a blank line."""
+def parse(line: Column) -> Column:
+    """The leaf that a line reaches and its parts, as hashes, and its length;
+    null for a blank line.
+
+    Parts are up to ``PART_TOKENS`` tokens long and at most half of a line;
+    lines of few tokens are one part."""
     fields = F.trim(F.when(line.rlike(r"\d"), F.regexp_replace(line, VARIABLE_FIELD, "<*>")).otherwise(line))
-    lead = lambda f: F.substring_index(f, " ", LEADING_TOKENS)
-    return let(fields, lambda f: F.when(f != "", F.xxhash64(
-        F.length(f) - F.length(F.replace(f, F.lit(" "), F.lit(""))), lead(f), f)))
+    tokens = lambda f: F.length(f) - F.length(F.replace(f, F.lit(" "), F.lit(""))) + 1
+    cut = lambda f, n: F.call_function("substring_index", f, F.lit(" "), n)
+    half = lambda n: F.when(n < 6, PART_TOKENS).otherwise(F.least(F.lit(PART_TOKENS), F.shiftright(n, 1)))
+    hashes = lambda f, n, k: F.when(f != "", F.struct(
+        F.xxhash64(n, cut(f, F.lit(LEADING_TOKENS)), f).alias("template"), F.xxhash64(cut(f, k)).alias("first"),
+        F.xxhash64(cut(cut(f, 2 * k), -k)).alias("middle"), F.xxhash64(cut(f, -k)).alias("last"), F.length(f).alias("size")))
+    return let(fields, lambda f: let(tokens(f), lambda n: hashes(f, n, half(n))))
+
+
+def frequent(lines: DataFrame, columns: tuple, min_documents: int, name: str) -> DataFrame:
+    """Hashes (``hash``) in any of ``columns`` that enough documents have."""
+    hashes = lines.select("key", F.explode(F.array_distinct(F.array(*columns))).alias("hash"))
+    return small_side(hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") >= min_documents).select("hash"), name)
+
+
+def own_texts(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """``key`` and ``own``, a hash of its own text, of each document that has
+    enough lines without a part in ``known``."""
+    sizes = lines.groupBy("key").agg(F.sum("size").alias("all"))
+    for part in PARTS:
+        lines = lines.join(known.withColumnRenamed("hash", part), part, "left_anti")
+    own = lines.groupBy("key").agg(F.min("template").alias("own"), F.sum("size").alias("size"))
+    return own.join(sizes, "key").where(F.col("size") >= MIN_OWN_SHARE * F.col("all")).select("key", "own")
 
 
 def recurring_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Templates that at least ``min_documents`` documents bring in a context
-    of their own; ``lines`` has ``id`` and ``templates`` in line order."""
-    found = lines.select("id", "templates", F.posexplode("templates").alias("k", "template"))
-    found = found.select("id", "template", F.xxhash64(F.get("templates", F.col("k") - 1),
-                                                      F.get("templates", F.col("k") + 1)).alias("context"))
-    contexts = found.where("template is not null").groupBy("template", "context").agg(
-        F.count(F.lit(1)).alias("lines"), F.min("id").alias("id"))
-    return contexts.groupBy("template", "id").agg(F.sum("lines").alias("lines")).groupBy("template").agg(
-        F.count(F.lit(1)).alias("documents"), F.sum("lines").alias("lines")).where(
-        (F.col("documents") >= min_documents) & (F.col("documents") >= MIN_NEW_SHARE * F.col("lines"))).select("template")
+    """Templates that at least ``min_documents`` documents bring beside text of
+    their own; ``lines`` has ``key`` and the fields of :func:`parse`."""
+    known = frequent(lines, ("template", *PARTS), min_documents, "frequent_parts")
+    found = lines.select("key", "template").join(known.withColumnRenamed("hash", "template"), "template").distinct()
+    found = found.join(own_texts(lines, known), "key", "left")
+    return found.groupBy("template", "own").agg(F.count(F.lit(1)).alias("n")).groupBy("template").agg(
+        F.count("own").alias("documents"), F.sum("n").alias("n")).where(
+        (F.col("documents") >= min_documents) & (F.col("documents") >= MIN_NEW_SHARE * F.col("n"))).select("template")
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_col: str = "doc_id",
@@ -55,10 +84,10 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id
     key, gone = (fresh_name(docs, c) for c in ("text_key", "gone"))
     docs = docs.withColumn(key, F.xxhash64(F.col(id_col), F.col(text_col)))
     lines = F.split(F.col(text_col), "\n")
-    parsed = stored(docs.select(F.col(id_col).alias("id"), F.col(key).alias("key"),
-                                F.transform(lines, template).alias("templates")), "line_templates")
+    parsed = docs.select(F.col(key).alias("key"), F.posexplode(F.transform(lines, parse)).alias("line", "parsed"))
+    parsed = stored(parsed.where("parsed is not null").select("key", "line", "parsed.*"), "line_templates")
     recurring = small_side(recurring_templates(parsed, min_documents), "recurring_templates")
-    hits = parsed.select("key", F.posexplode("templates").alias("line", "template")).join(recurring, "template")
+    hits = parsed.select("key", "line", "template").join(recurring, "template")
     hits = small_side(hits.groupBy(F.col("key").alias(key)).agg(F.collect_set("line").alias(gone)), "recurring_lines")
     kept = F.filter(lines, lambda line, i: ~F.array_contains(F.col(gone), i))
     joined = docs.join(hits, key, "left")

@@ -57,6 +57,29 @@ def test_recurring_lines(spark):
     assert all(kept[i] == text for i, text in rows[16:])
 
 
+def own_lines(n: int) -> list:
+    """Made-up lines without a word in common."""
+    letters = lambda i: "".join("abcdefghij"[int(d)] for d in str(i))
+    return [" ".join("{}{}".format(w, letters(i)) for w in "klmnop") for i in range(n)]
+
+
+@pytest.mark.parametrize("form", ["{}\nall about us\nwrite to us", "{}\nhome\nnews and more\nsign in\n{}", "{}\n\nread on\n\n{}"])
+def test_recurring_blocks(spark, form):
+    own = own_lines(24)
+    rows = [(i, form.format(own[i], own[i + 12])) for i in range(12)]
+    kept = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    block = {x for x in form.split("\n") if x not in ("", "{}")}
+    assert kept == {i: "\n".join(x for x in text.split("\n") if x not in block) for i, text in rows}
+
+
+def test_edited_copies_keep_their_lines(spark):
+    base = own_lines(4)
+    # Each made-up copy has another word in one of its lines.
+    rows = [(i, "\n".join(x.replace("m", word.split()[0]) if k == i % 4 else x for k, x in enumerate(base)))
+            for i, word in enumerate(own_lines(60))]
+    assert {(r.doc_id, r.text) for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == set(rows)
+
+
 def test_empty_tables(documents):
     none = documents.limit(0)
     for operator in (remove_repeats, near_duplicates, duplicate_groups, drop_recurring_lines):
