@@ -52,25 +52,30 @@ def frequent(lines: DataFrame, columns: tuple, min_documents: int, name: str) ->
         F.col("n") >= min_documents).select("hash"), name)
 
 
-def own_texts(lines: DataFrame, known: DataFrame) -> DataFrame:
-    """``key`` and ``own``, a hash of its own text, of each document that has
-    enough lines without a part in ``known``."""
-    sizes = lines.groupBy("key").agg(F.sum("size").alias("all"))
+def document_groups(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """``key``, ``group`` and ``new`` of each document.
+
+    A document with enough lines without a part in ``known`` is ``new`` and
+    grouped by these lines, others by all of theirs: copies share the least
+    hash, mostly also when each is edited elsewhere."""
+    docs = lines.groupBy("key").agg(F.sum("size").alias("all"), F.min("template").alias("least"))
     for part in PARTS:
         lines = lines.join(known.withColumnRenamed("hash", part), part, "left_anti")
     own = lines.groupBy("key").agg(F.min("template").alias("own"), F.sum("size").alias("size"))
-    return own.join(sizes, "key").where(F.col("size") >= MIN_OWN_SHARE * F.col("all")).select("key", "own")
+    new = F.coalesce(F.col("size") >= MIN_OWN_SHARE * F.col("all"), F.lit(False))
+    return docs.join(own, "key", "left").select("key", F.when(new, F.col("own")).otherwise(F.col("least")).alias("group"),
+                                                new.alias("new"))
 
 
 def recurring_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Templates that at least ``min_documents`` documents bring beside text of
-    their own; ``lines`` has ``key`` and the fields of :func:`parse`."""
+    """Templates that at least ``min_documents`` groups of copies bring beside
+    text of their own, and at least half of all groups that have them;
+    ``lines`` has ``key`` and the fields of :func:`parse`."""
     known = frequent(lines, ("template", *PARTS), min_documents, "frequent_parts")
-    found = lines.select("key", "template").join(known.withColumnRenamed("hash", "template"), "template").distinct()
-    found = found.join(own_texts(lines, known), "key", "left")
-    return found.groupBy("template", "own").agg(F.count(F.lit(1)).alias("n")).groupBy("template").agg(
-        F.count("own").alias("documents"), F.sum("n").alias("n")).where(
-        (F.col("documents") >= min_documents) & (F.col("documents") >= MIN_NEW_SHARE * F.col("n"))).select("template")
+    found = lines.select("key", "template").join(known.withColumnRenamed("hash", "template"), "template")
+    found = found.join(document_groups(lines, known), "key").groupBy("template", "group").agg(F.max("new").alias("new"))
+    return found.groupBy("template").agg(F.count_if("new").alias("documents"), F.count(F.lit(1)).alias("groups")).where(
+        (F.col("documents") >= min_documents) & (F.col("documents") >= MIN_NEW_SHARE * F.col("groups"))).select("template")
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_col: str = "doc_id",

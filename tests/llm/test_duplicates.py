@@ -72,6 +72,17 @@ def test_recurring_blocks(spark, form):
     assert kept == {i: "\n".join(x for x in text.split("\n") if x not in block) for i, text in rows}
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_footer_beside_many_copies(spark, edited):
+    own, words = own_lines(80), own_lines(100)
+    rows = [(i, own[i] + "\nwrite to us") for i in range(40)]
+    # Made-up copies of one more text with the footer, edited in one word or not.
+    copy = lambda i: [x.replace("m", words[i].split()[0]) if edited and k == i % 6 else x for k, x in enumerate(own[60:66])]
+    rows += [(100 + i, "\n".join([*copy(i), "write to us"])) for i in range(100)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in found} == {(i, text.replace("\nwrite to us", "")) for i, text in rows}
+
+
 def test_edited_copies_keep_their_lines(spark):
     base = own_lines(4)
     # Each made-up copy has another word in one of its lines.
