@@ -72,6 +72,14 @@ def test_recurring_blocks(spark, form):
     assert kept == {i: "\n".join(x for x in text.split("\n") if x not in block) for i, text in rows}
 
 
+def test_lines_with_variable_words(spark):
+    own, names = own_lines(40), [x.split()[0] for x in own_lines(40)]
+    line = lambda i: "Posted by {} in {}".format(names[i], ["News", "Sport", names[-i]][i % 3])
+    rows = [(i, own[i] + "\n" + line(i)) for i in range(36)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in found} == {(i, own[i]) for i in range(36)}
+
+
 @pytest.mark.parametrize("edited", [False, True])
 def test_footer_beside_many_copies(spark, edited):
     own, words = own_lines(80), own_lines(100)
