@@ -1,38 +1,62 @@
 """Licence notices in texts, found by compression against known wordings.
 
-A line that speaks of licences or rights is a candidate.  It is compressed with
-zstandard alone and with each template as a raw dictionary; the template that
-saves the most bytes names the licence.  Compression also likes similar
-wordings, so the best few templates are confirmed by their exact differences in
-words: the share of words to change decides, and the words themselves are
-returned.  Equal lines are examined once per task.
+In a text that speaks of licences or rights, runs of words shared with a
+template propose stretches, whatever lines they are on and whatever is around
+them.  The exact differences in words confirm a stretch.  It is compressed with
+zstandard alone and with the template as a raw dictionary; of templates for the
+same words, the one that saves the most bytes names the licence.  Templates are
+short notices, standard headers and full licence texts.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
+from bisect import bisect_left
+from collections import defaultdict
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxchain.llm.corpus import read_documents
+from rxchain.llm.token_ids import slices
 
-# Usual short notices of common licences, by SPDX identifier.
+# Usual notices and headers of common licences, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
-                   "except in compliance with the License."],
+                   "except in compliance with the License.",
+                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                   "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
+                   "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+                   "permissions and limitations under the License."],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation, either version 2 of the License, or (at your "
+                "option) any later version."],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                "option) any later version."],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+                "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                "option) any later version."],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                "option) any later version."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
     "CC0-1.0": ["Released under CC0 1.0, no rights reserved."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
@@ -41,66 +65,117 @@ TEMPLATES = {
 }
 CANDIDATE = r"(?i)licen[sc]e|rights reserved|copyright|permission is hereby|redistribution and use|\bCC0\b"
 MAX_DIFFERENCE = 0.25
-CONFIRMED = 3
-MEMO_LINES = 1 << 16
+WORD = re.compile(r"[\w.]*\w")
+# Templates of so many words are looked up by three words in a row, others by two.
+LONG_TEMPLATE = 20
+MEMO_NOTICES = 1 << 12
 NOTICES = "license string, saved long, difference double, changes array<string>"
 
 
+def license_texts() -> dict[str, list[str]]:
+    """The notices and headers of :data:`TEMPLATES` with the full licence texts."""
+    found = {name: list(texts) for name, texts in TEMPLATES.items()}
+    for path in sorted((Path(__file__).parent / "licences").glob("*.txt")):
+        found.setdefault(path.stem, []).append(path.read_text(encoding="utf-8"))
+    # The permission paragraph of this one often stands alone.
+    found["MIT"].append(found["MIT"][-1].split("\n\n")[0])
+    return found
+
+
 class NoticeMatcher:
-    """Names the licence of a line, or None."""
+    """Finds the licence notices of a text."""
 
     def __init__(self, templates: dict[str, list[str]]):
         import zstandard
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self.templates = [(name, re.findall(r"[\w.]*\w|[^\w\s]", text.lower()), zstandard.ZstdCompressor(
+        self.templates = [(name, WORD.findall(text.lower()), zstandard.ZstdCompressor(
             level=3, write_content_size=False, write_dict_id=False, dict_data=zstandard.ZstdCompressionDict(
                 text.encode("utf-8"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
             for name, texts in templates.items() for text in texts]
-
-    def match(self, line: str) -> dict | None:
-        data, words = line.encode("utf-8"), re.findall(r"[\w.]*\w|[^\w\s]", line.lower())
-        alone = len(self.plain.compress(data))
-        ranked = sorted(((alone - len(t[2].compress(data)), -i) for i, t in enumerate(self.templates)), reverse=True)
-        best = None
-        for saved, place in ranked[:CONFIRMED]:
-            name, wording, _ = self.templates[-place]
-            steps = [s for s in difflib.SequenceMatcher(None, wording, words, autojunk=False).get_opcodes() if s[0] != "equal"]
-            changed = sum(max(b - a, d - c) for _, a, b, c, d in steps) / max(len(wording), len(words), 1)
-            if saved > 0 and changed <= MAX_DIFFERENCE and (best is None or changed < best["difference"]):
-                best = {"license": name, "saved": saved, "difference": changed, "changes": [
-                    "{} -> {}".format(" ".join(wording[a:b]), " ".join(words[c:d])) for _, a, b, c, d in steps]}
-        return best
+        self.places = defaultdict(list)
+        for i, (_, wording, _) in enumerate(self.templates):
+            size = 3 if len(wording) >= LONG_TEMPLATE else 2
+            for place in range(len(wording) - size + 1):
+                self.places[tuple(wording[place:place + size])].append((i, place))
+        self.memo: dict[tuple, dict | None] = {}
+
+    def stretches(self, words: list[str]):
+        """Template, first and last word of stretches that may be notices."""
+        hits = defaultdict(list)
+        for k in range(len(words) - 1):
+            for size in (2, 3):
+                for i, place in self.places.get(tuple(words[k:k + size]), ()) if k + size <= len(words) else ():
+                    hits[i].append((k - place, place))
+        for i, found in hits.items():
+            n = len(self.templates[i][1])
+            slack, least = int(n * MAX_DIFFERENCE), max(1, n // 4 - 2 if n >= LONG_TEMPLATE else n // 2 - 1)
+            found.sort()
+            at = 0
+            while at + least <= len(found):
+                end = bisect_left(found, (found[at][0] + slack + 1,))
+                if end - at < least:
+                    at += 1
+                    continue
+                first, last = (f(found[at:end], key=lambda hit: hit[1]) for f in (min, max))
+                start, stop = max(0, first[0]), min(len(words), last[0] + n)
+                yield i, start, stop
+                at = max(at + 1, bisect_left(found, (stop - slack,)))
+
+    def compare(self, i: int, notice: str) -> dict | None:
+        """How a stretch differs from a template; None if by too much."""
+        name, wording, primed = self.templates[i]
+        words, data = WORD.findall(notice.lower()), notice.encode("utf-8")
+        steps = [s for s in difflib.SequenceMatcher(None, wording, words, autojunk=False).get_opcodes() if s[0] != "equal"]
+        changed = sum(max(b - a, d - c) for _, a, b, c, d in steps) / max(len(wording), len(words), 1)
+        if changed > MAX_DIFFERENCE:
+            return None
+        saved = len(self.plain.compress(data)) - len(primed.compress(data))
+        return None if saved <= 0 else {"license": name, "saved": saved, "difference": changed, "changes": [
+            "{} -> {}".format(" ".join(wording[a:b]), " ".join(words[c:d])) for _, a, b, c, d in steps]}
+
+    def match(self, text: str) -> list[dict]:
+        """The notices of a text in order, none over another."""
+        spans = [m.span() for m in WORD.finditer(text)]
+        found = []
+        for i, start, stop in self.stretches([text[a:b].lower() for a, b in spans]):
+            # Marks that follow the last word belong to the notice.
+            first, last = spans[start][0], re.compile(r"[^\w\s]*").match(text, spans[stop - 1][1]).end()
+            key = (i, text[first:last])
+            if key not in self.memo:
+                if len(self.memo) >= MEMO_NOTICES:
+                    self.memo.clear()
+                self.memo[key] = self.compare(*key)
+            if self.memo[key]:
+                found.append((-self.memo[key]["saved"], self.memo[key]["difference"], i, start, stop, first, key))
+        taken, kept = bytearray(len(spans)), []
+        for _, _, _, start, stop, first, key in sorted(found):
+            if not any(taken[start:stop]):
+                taken[start:stop] = b"\1" * (stop - start)
+                kept.append((first, {"line": text.count("\n", 0, first), "notice": key[1]} | self.memo[key]))
+        return [notice for _, notice in sorted(kept, key=lambda k: k[0])]
 
 
 def find_notices(docs: DataFrame, templates: dict[str, list[str]] | None = None, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """One row per notice: ``id``, ``line`` (from 0), ``notice``, ``license``,
+    """One row per notice: ``id``, ``line`` (its first, from 0), ``notice``, ``license``,
     ``saved`` bytes, ``difference`` (share of words) and ``changes``.
 
     Null and empty texts have none; repeated rows give repeated notices; of
     equally near templates, the one that saves more bytes counts; other columns
     are ignored.
     """
-    known = TEMPLATES if templates is None else templates
+    known = license_texts() if templates is None else templates
 
     def examine(batches):
-        matcher, memo = NoticeMatcher(known), {}
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                if row["notice"] not in memo:
-                    if len(memo) >= MEMO_LINES:
-                        memo.clear()
-                    memo[row["notice"]] = matcher.match(row["notice"])
-                if memo[row["notice"]]:
-                    rows.append(row | memo[row["notice"]])
+        matcher = NoticeMatcher(known)
+        for batch in slices(batches):
+            rows = [{"id": row["id"]} | notice for row in batch.to_pylist() for notice in matcher.match(row["text"])]
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     schema = pa.schema([("id", pa.int64()), ("line", pa.int32()), ("notice", pa.string()), ("license", pa.string()),
                         ("saved", pa.int64()), ("difference", pa.float64()), ("changes", pa.list_(pa.string()))])
-    lines = docs.where(F.col(text_col).rlike(CANDIDATE)).select(
-        F.col(id_col).cast("long").alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "notice"))
-    return lines.where(F.col("notice").rlike(CANDIDATE)).mapInArrow(examine, "id long, line int, notice string, " + NOTICES)
+    texts = docs.where(F.col(text_col).rlike(CANDIDATE)).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(examine, "id long, line int, notice string, " + NOTICES)
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

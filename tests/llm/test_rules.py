@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from rxchain.llm.language_id import fit, predict
-from rxchain.llm.license_notices import find_notices
+from rxchain.llm.license_notices import find_notices, license_texts
 from rxchain.llm.quality_rules import judge_documents
 
 
@@ -58,3 +58,18 @@ def test_licence_notices(spark):
             (6, "This work is licensed under the GNU General Public License, version 2.")]
     found = find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.id, r.line, r.license) for r in found) == [(1, 1, "MIT"), (2, 0, "Apache-2.0"), (6, 0, "GPL-2.0")]
+
+
+def test_notices_inside_longer_texts(spark):
+    full = license_texts()
+    header = full["Apache-2.0"][2].split(" ")
+    commented = "\n".join("# " + " ".join(header[i:i + 9]) for i in range(0, len(header), 9))
+    rows = [(1, "We wrote this tool for our own garden last year. Released under the MIT License. Enjoy it."),
+            (2, "Copyright 2024 Example Press. All rights reserved."), (3, "import os\n" + commented + "\nprint(os.name)"),
+            (4, full["MIT"][-1].replace("\n", " ")), (5, "Some notes first.\n\n" + full["GPL-3.0"][-1]),
+            (6, "Licensed under the Apache License, Version 2.0 (the \"License\");"),
+            (7, "Code: Licensed under the MIT License.\nText: Licensed under CC BY 4.0.")]
+    found = find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id, r.line, r.license) for r in found) == [
+        (1, 0, "MIT"), (2, 0, "all-rights-reserved"), (3, 1, "Apache-2.0"), (4, 0, "MIT"), (5, 2, "GPL-3.0"),
+        (6, 0, "Apache-2.0"), (7, 0, "MIT"), (7, 1, "CC-BY-4.0")]
