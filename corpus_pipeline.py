@@ -36,22 +36,31 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> Data
     return with_length(drop_recurring_lines(docs))
 
 
+def with_row_key(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with a stored number for each row, as ids may be missing or
+    repeated."""
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "pipeline/row_keys")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates;
-    of repeated rows one stays."""
-    groups = near_duplicates(docs.select("doc_id", "text"), NEAR_WORDS, NEAR_PERCENT)
-    copies = groups.where("id <> component").select(F.col("id").alias("copy")).distinct()
-    id_ = F.coalesce("doc_id", F.lit(-1))
-    return docs.join(copies, id_ == F.col("copy"), "left_anti").distinct()
+    of repeated rows one stays, and rows without an id come last."""
+    key = fresh_name(docs, "row_key")
+    docs = with_row_key(docs, key)
+    groups = near_duplicates(docs, NEAR_WORDS, NEAR_PERCENT, id_col=key).select(F.col("id").alias(key), "component")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", key)
+    first = groups.join(docs.select(key, "doc_id"), key).groupBy("component").agg(F.min(order).alias("first"))
+    return docs.join(first.select(F.col("first")[key].alias(key)), key, "left_semi").drop(key).distinct()
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without long strings that occur elsewhere."""
-    kept = remove_repeats(docs, whole_characters=True).where(F.size("removed") > 0).select("id", "key", "kept")
-    keyed = docs.withColumn("key", F.xxhash64("doc_id", F.coalesce("text", F.lit("")))).withColumn(
-        "id", F.coalesce("doc_id", F.lit(-1)))
-    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.decode("kept", "UTF-8"))
-    return with_length(keyed.join(kept, ["id", "key"], "left").withColumn("text", text)).select(docs.columns)
+    key, kept = (fresh_name(docs, c) for c in ("row_key", "kept"))
+    keyed = with_row_key(docs, key)
+    parts = remove_repeats(keyed, id_col=key, whole_characters=True).where(F.size("removed") > 0).select(
+        F.col("id").alias(key), F.col("kept").alias(kept))
+    text = F.when(F.col(kept).isNull(), F.col("text")).otherwise(F.decode(kept, "UTF-8"))
+    return with_length(keyed.join(parts, key, "left").withColumn("text", text)).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import one_of_each, without_repeated_strings
 from rxchain.llm.exact_dedup import duplicate_groups
 from rxchain.llm.line_templates import drop_recurring_lines
 from rxchain.llm.ngram_join import near_duplicates
@@ -99,6 +100,18 @@ def test_edited_copies_keep_their_lines(spark):
     assert {(r.doc_id, r.text) for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == set(rows)
 
 
+def test_stages_without_usable_ids(spark):
+    schema = "doc_id long, text string, source string, n_chars long"
+    text = " ".join(own_lines(12))
+    rows = [(None, text, "a", 0), (None, text + " more", "b", 0), (None, "another text", "c", 0), (7, text + " yet", "d", 0)]
+    found = one_of_each(spark, spark.createDataFrame(rows, schema), "").collect()
+    assert sorted(r.source for r in found) == ["c", "d"]
+    # The same id and text three times, with different sources.
+    rows = [(1, text, source, 0) for source in "abc"] + [(2, "short", "d", 0)]
+    found = without_repeated_strings(spark, spark.createDataFrame(rows, schema), "").collect()
+    assert sorted((r.source, r.text) for r in found) == [("a", ""), ("b", ""), ("c", ""), ("d", "short")]
+
+
 def test_empty_tables(documents):
     none = documents.limit(0)
     for operator in (remove_repeats, near_duplicates, duplicate_groups, drop_recurring_lines):
