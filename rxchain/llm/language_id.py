@@ -77,6 +77,15 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     return np.log((1 + found[-1]) / (1 + found[:-1])) + 1
 
 
+def sample_texts(labelled: DataFrame) -> DataFrame:
+    """About ``SAMPLE_TEXTS`` distinct texts of each language, picked by a hash;
+    copies of a text count once."""
+    text_hash = F.xxhash64("text")
+    sizes = F.broadcast(labelled.select("lang", text_hash.alias("hash")).distinct().groupBy("lang").count())
+    picked = F.pmod(text_hash, F.lit(1 << 20)) * F.col("count") < SAMPLE_TEXTS * (1 << 20)
+    return labelled.join(sizes, "lang").where(picked).select("lang", "text").distinct()
+
+
 def fit(labelled: DataFrame) -> dict:
     """Fit to ``text`` and ``lang``: idf weights, centroids and their labels."""
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
@@ -88,10 +97,7 @@ def fit(labelled: DataFrame) -> dict:
         return pa.table({"lang": [table.column("lang")[0].as_py()] * len(found), "centre": found.tolist()},
                         schema=pa.schema([("lang", pa.string()), ("centre", pa.list_(pa.float64()))]))
 
-    sizes = F.broadcast(labelled.groupBy("lang").count())
-    # A hash of the text picks about SAMPLE_TEXTS of each language.
-    picked = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("count") < SAMPLE_TEXTS * (1 << 20)
-    sample = labelled.join(sizes, "lang").where(picked).select("lang", "text")
+    sample = sample_texts(labelled)
     rows = sample.groupBy("lang").applyInArrow(centroids, "lang string, centre array<double>").collect()
     rows = sorted(rows, key=lambda r: r.lang)
     return {"idf": idf, "labels": [r.lang for r in rows], "centres": np.array([r.centre for r in rows]).reshape(-1, FEATURES)}

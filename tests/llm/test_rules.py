@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from rxchain.llm.language_id import fit, predict
+from rxchain.llm.language_id import fit, predict, sample_texts
 from rxchain.llm.license_notices import find_notices, license_texts
 from rxchain.llm.quality_rules import judge_documents
 
@@ -52,6 +52,12 @@ def test_languages_on_held_out_texts(spark):
     assert {(r.lang, r.score, r.rejected) for r in odd} == {("und", 0.0, True)}
 
 
+def test_copies_count_once_in_the_sample(spark):
+    rows = [("xa", "text {}".format(i)) for i in range(300)] + [("xa", "text 5")] * 400 + [("xb", "text 5")]
+    found = sample_texts(spark.createDataFrame(rows, "lang string, text string")).collect()
+    assert sorted((r.lang, r.text) for r in found) == sorted(set(rows))
+
+
 def test_licence_notices(spark):
     rows = [(1, "text\nReleased under the MIT License."), (2, "licensed under the apache license version 2.0"),
             (3, "She lost her driving licence in the summer of that year."), (4, None), (5, ""),
