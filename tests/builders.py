@@ -1,11 +1,15 @@
-"""Small order tables built inside tests."""
+"""Small order tables built inside tests, and comparison with DuckDB."""
 
 from __future__ import annotations
 
 import datetime as dt
+import math
+
+import duckdb
 
 from rxchain.sources.tables import FEED_SCHEMA, ORDERS_SCHEMA
 
+TABLES = ["medicine_orders", "order_feed", "medicine_catalog", "seasonal_factors", "city_coords"]
 LOADED = dt.datetime(2025, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
 
 DEFAULTS = {
@@ -40,3 +44,38 @@ def feed_lines(spark, *rows: dict):
                   "row_id": i, **base, **row}
         records.append(tuple(values[f.name] for f in FEED_SCHEMA.fields))
     return spark.createDataFrame(records, FEED_SCHEMA)
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute("CREATE VIEW {t} AS SELECT * FROM read_parquet('{r}/{t}.parquet')".format(t=t, r=root))
+    return con
+
+
+def normalise(value):
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "nan"
+        return float("{:.9g}".format(value)) + 0.0
+    if isinstance(value, (list, tuple)):
+        return tuple(normalise(v) for v in value)
+    if getattr(value, "tzinfo", None) is not None:
+        return value.replace(tzinfo=None)
+    return value
+
+
+def rows_of(records) -> list:
+    return sorted((tuple(normalise(v) for v in r) for r in records), key=repr)
+
+
+def assert_matches_sql(df, con, sql: str) -> None:
+    """The DataFrame holds the same columns and rows as the SQL result."""
+    result = con.execute(sql)
+    columns = [d[0] for d in result.description]
+    assert df.columns == columns
+    expected = rows_of(result.fetchall())
+    actual = rows_of(df.collect())
+    assert len(actual) == len(expected)
+    assert actual == expected

@@ -1,19 +1,14 @@
-"""Shared fixtures: a local Spark session, the table folders and a DuckDB
-connection with the tables registered as views."""
+"""Shared fixtures: a local Spark session and the table folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from rxchain.session import build_session
 
-TABLES = ["medicine_orders", "order_feed", "medicine_catalog", "seasonal_factors", "city_coords"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,38 +25,3 @@ def data_dir() -> str:
     if not root:
         raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
     return root
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute("CREATE VIEW {t} AS SELECT * FROM read_parquet('{r}/{t}.parquet')".format(t=t, r=root))
-    return con
-
-
-def normalise(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return float("{:.9g}".format(value)) + 0.0
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
-    if getattr(value, "tzinfo", None) is not None:
-        return value.replace(tzinfo=None)
-    return value
-
-
-def rows_of(records) -> list:
-    return sorted((tuple(normalise(v) for v in r) for r in records), key=repr)
-
-
-def assert_matches_sql(df, con, sql: str) -> None:
-    """The DataFrame holds the same columns and rows as the SQL result."""
-    result = con.execute(sql)
-    columns = [d[0] for d in result.description]
-    assert df.columns == columns
-    expected = rows_of(result.fetchall())
-    actual = rows_of(df.collect())
-    assert len(actual) == len(expected)
-    assert actual == expected
