@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import one_of_each, without_repeated_strings
+from rxchain.llm import word_sets
 from rxchain.llm.exact_dedup import duplicate_groups
 from rxchain.llm.line_templates import drop_recurring_lines
-from rxchain.llm.ngram_join import near_duplicates
+from rxchain.llm.minmax_hash import SetCounts, band_count, band_keys, hashed_duplicates
+from rxchain.llm.ngram_join import SetTree, near_duplicates
 from rxchain.llm.repeated_strings import remove_repeats
 
 
@@ -26,8 +29,11 @@ def test_repeated_strings(documents, texts):
     assert all(r.n_bytes == len(r.kept) + sum(s.length for s in r.removed) for r in rows.values())
 
 
-@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
-def test_ngram_components(documents, texts, n, percent):
+@pytest.mark.parametrize("operator, n, percent", [(near_duplicates, 3, 90), (near_duplicates, 5, 80), (hashed_duplicates, 3, 85),
+                                                  (hashed_duplicates, 2, 100)])
+def test_ngram_components(documents, texts, operator, n, percent, monkeypatch):
+    # Blocks so small that the larger groups are cut into several.
+    monkeypatch.setattr(word_sets, "BLOCK_SETS", 3)
     sets = []
     for text in texts:
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", (text or "").lower()) if w]
@@ -38,10 +44,46 @@ def test_ngram_components(documents, texts, n, percent):
             if a and b and 100 * len(a & b) >= percent * len(a | b):
                 old, new = max(component[i], component[j]), min(component[i], component[j])
                 component = [new if c == old else c for c in component]
-    rows = {r.id: (r.n_grams, r.component) for r in near_duplicates(documents, n, percent).collect()}
+    rows = {r.id: (r.n_grams, r.component) for r in operator(documents, n, percent).collect()}
     assert rows == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
+def edited_sets(rng, count: int, edits: int, size: int) -> list:
+    """Made-up sets that each differ from one common set in some members."""
+    common = rng.integers(0, 1 << 63, size).astype(np.uint64)
+    found = []
+    for _ in range(count):
+        own = common.copy()
+        own[rng.choice(size, edits, replace=False)] = rng.integers(0, 1 << 63, edits).astype(np.uint64)
+        found.append(np.unique(own))
+    return found
+
+
+@pytest.mark.parametrize("index", [SetTree, SetCounts])
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_links_between_sets(index, blocks):
+    rng = np.random.default_rng(4)
+    sets = edited_sets(rng, 90, 9, 100) + edited_sets(rng, 40, 4, 100) + edited_sets(rng, 5, 1, 3)
+    second = rng.random(len(sets)) < 0.5 if blocks == 2 else np.zeros(len(sets), bool)
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            shared = len(np.intersect1d(a, b))
+            if (blocks == 1 or second[i] != second[j]) and 100 * shared >= 85 * (len(a) + len(b) - shared):
+                group = [min(group[i], group[j]) if g == max(group[i], group[j]) else g for g in group]
+    assert word_sets.connect(sets, second, 85, index).tolist() == group
+
+
+def test_bands_meet_at_the_least_similarity():
+    # A third of the bands and more agree in theory at 85 %; pairs differ by chance.
+    rng, agree = np.random.default_rng(8), []
+    for _ in range(60):
+        common, own = rng.integers(0, 1 << 63, 170).astype(np.uint64), rng.integers(0, 1 << 63, 30).astype(np.uint64)
+        a, b = band_keys([np.r_[common, own[:15]], np.r_[common, own[15:]]], band_count(85, 8))
+        agree.append(np.mean(a == b))
+    assert min(agree) > 0 and abs(np.mean(agree) - 0.85 ** 8) < 0.04
+
+
 def test_exact_groups(documents, texts):
     groups = Counter(t or "" for t in texts)
     largest = {t or "": i for i, t in enumerate(texts)}
@@ -114,5 +156,5 @@ def test_stages_without_usable_ids(spark):
 
 def test_empty_tables(documents):
     none = documents.limit(0)
-    for operator in (remove_repeats, near_duplicates, duplicate_groups, drop_recurring_lines):
+    for operator in (remove_repeats, near_duplicates, hashed_duplicates, duplicate_groups, drop_recurring_lines):
         assert operator(none).count() == 0
