@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rxchain.llm.corpus import read_documents, stored
 from rxchain.llm.token_ids import slices
-from rxchain.llm.word_sets import ODD, TEXT_BYTES, mixed, span_hashes
+from rxchain.llm.word_sets import ODD, TEXT_BYTES, lowered, mixed, span_hashes
 
 LONGEST, MIN_COUNT, TOP = 3, 10, 2000
 # A phrase goes when a longer one holds so many percent of its occurrences.
@@ -71,7 +71,7 @@ class PhraseText:
     """The words of some texts, A-Z in lower case, and the phrases they form."""
 
     def __init__(self, langs: pa.Array, texts: pa.Array):
-        texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+        texts = lowered(texts)
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         self.data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
         bounds = bounds - bounds[0]

@@ -48,10 +48,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * np.cumprod(steps)[starts])
 
 
+def lowered(texts: pa.Array) -> pa.Array:
+    """The texts (null: empty) with A-Z in lower case and 64-bit offsets.
+
+    The cast comes last: pyarrow lowers a slice wrongly after it was cast.
+    """
+    return pc.ascii_lower(pc.fill_null(texts, "")).cast(pa.large_string())
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of the texts, A-Z in lower case, and the bounds of
     the texts among them."""
-    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    words = pc.ascii_split_whitespace(lowered(texts))
     bounds, words = words.offsets.to_numpy(), words.values
     ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
     data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[:ends[-1] if len(ends) else 0]

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import one_of_each, without_repeated_strings
@@ -74,6 +75,14 @@ def test_links_between_sets(index, blocks):
     assert word_sets.connect(sets, second, 85, index).tolist() == group
 
 
+def test_words_of_a_slice(texts):
+    whole = pa.array([t or "" for t in texts])
+    for first in (0, 3, 8, 64):
+        part = whole.slice(first, 40)
+        for found, expected in zip(word_sets.word_hashes(part), word_sets.word_hashes(pa.array(part.to_pylist()))):
+            assert found.tolist() == expected.tolist()
+
+
 def test_bands_meet_at_the_least_similarity():
     # A third of the bands and more agree in theory at 85 %; pairs differ by chance.
     rng, agree = np.random.default_rng(8), []
