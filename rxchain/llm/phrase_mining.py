@@ -8,8 +8,9 @@ proposed are failures of the border; they join the proposals, and a further pass
 counts what they make possible, until a pass finds nothing new.  The result
 doesn't depend on the sample.
 
-Tasks look proposals up in a table of bits of fixed size.  Chance hits in it let
-more phrases be counted, never fewer.
+Phrases are hashed to keys for these passes, and tasks look proposals up in a
+table of bits of fixed size.  Chance hits let more phrases be counted, never
+fewer.  A last pass counts the frequent phrases by their wording.
 """
 
 from __future__ import annotations
@@ -37,7 +38,6 @@ SPACES, PIECE_ENDS = b" \t", b".,;:!?\n\v\f\r"
 SCORE_SCALE = 1_000_000
 # Tasks among which the best phrases of a language are chosen first.
 RANK_SLICES = 64
-COUNTS = "lang string, phrase string, length int, key long, n long"
 
 
 class Proposals:
@@ -112,13 +112,13 @@ class PhraseText:
         return pc.binary_join_element_wise(*words, " ") if length > 1 else words[0]
 
 
-def count_phrases(texts: DataFrame, longest: int, proposed=None, earlier=None) -> DataFrame:
-    """Partial counts of phrases with up to ``longest`` words.
+def count_keys(texts: DataFrame, longest: int, proposed=None, earlier=None) -> DataFrame:
+    """``length``, ``key`` and count ``n`` of phrases with up to ``longest``
+    words.
 
     With the broadcast words of :class:`Proposals`, longer phrases need both
     parts among ``proposed`` and not both among ``earlier``, those of the pass
-    before; only a first pass counts single words.  The empty phrase counts all
-    words.
+    before; only a first pass counts single words.
     """
     def parts_held(table, shorter):
         held = Proposals(table.value).hold(shorter)
@@ -126,48 +126,64 @@ def count_phrases(texts: DataFrame, longest: int, proposed=None, earlier=None) -
 
     def count(batches):
         for batch in slices(batches, size=TEXT_BYTES):
-            text, shorter = PhraseText(*batch.columns), None
-            for length, keys, valid in text.phrases(longest):
-                if length == 1 and earlier:
-                    valid = np.zeros(len(keys), bool)
-                elif length > 1 and proposed:
+            shorter = None
+            for length, keys, valid in PhraseText(*batch.columns).phrases(longest):
+                if length > 1 and proposed:
                     valid = valid & parts_held(proposed, shorter)
-                    if earlier:
-                        valid &= ~parts_held(earlier, shorter)
-                shorter, at = keys, np.flatnonzero(valid)
-                found, first, n = np.unique(keys[at], return_index=True, return_counts=True)
-                if len(found):
-                    at = at[first]
-                    yield pa.RecordBatch.from_arrays(
-                        [text.langs.take(pa.array(text.lang[at])), text.wording(at, length), pa.array(np.full(len(at), length, np.int32)),
-                         pa.array(found.view(np.int64)), pa.array(n)], names=["lang", "phrase", "length", "key", "n"])
-            if not earlier:
-                words = np.bincount(text.lang, minlength=len(text.langs))
+                if earlier:
+                    valid = valid & ~parts_held(earlier, shorter) if length > 1 else np.zeros(len(keys), bool)
+                shorter = keys
+                found, n = np.unique(keys[valid], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [text.langs, pa.array([""] * len(words)), pa.array(np.zeros(len(words), np.int32)),
-                     pa.array(np.zeros(len(words), np.int64)), pa.array(words.astype(np.int64))], names=["lang", "phrase", "length", "key", "n"])
+                    [pa.array(np.full(len(found), length, np.int32)), pa.array(found.view(np.int64)), pa.array(n)], names=["length", "key", "n"])
+
+    # Tasks have summed up their texts, and most phrases are rare: another sum before the shuffle wouldn't pay.
+    counts = texts.mapInArrow(count, "length int, key long, n long").repartition("key")
+    return counts.groupBy("key").agg(F.max("length").alias("length"), F.sum("n").alias("n"))
+
+
+def count_wordings(texts: DataFrame, longest: int, wanted) -> DataFrame:
+    """``lang``, ``phrase``, ``length`` and exact count ``n`` of the phrases
+    whose keys are ``wanted``; the empty phrase counts all words."""
+    def count(batches):
+        for batch in slices(batches, size=TEXT_BYTES):
+            text = PhraseText(*batch.columns)
+            words = np.bincount(text.lang, minlength=len(text.langs))
+            found = [(text.langs, pa.array([""] * len(words)), 0, words)]
+            for length, keys, valid in text.phrases(longest):
+                at = np.flatnonzero(valid & Proposals(wanted.value).hold(keys))
+                _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+                if len(n):
+                    at = at[first]
+                    found.append((text.langs.take(pa.array(text.lang[at])), text.wording(at, length), length, n))
+            for langs, phrases, length, n in found:
+                yield pa.RecordBatch.from_arrays([langs, phrases, pa.array(np.full(len(n), length, np.int32)), pa.array(n)],
+                                                 names=["lang", "phrase", "length", "n"])
 
-    return texts.mapInArrow(count, COUNTS)
+    return texts.mapInArrow(count, "lang string, phrase string, length int, n long").groupBy("lang", "phrase").agg(
+        F.max("length").alias("length"), F.sum("n").alias("n"))
 
 
 def frequent_phrases(texts: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT,
                      sample_share: float = SAMPLE_SHARE) -> DataFrame:
     """Every phrase of ``lang`` and ``text`` that occurs ``min_count`` times or
     more, with its exact count ``n``; the empty phrase counts all words."""
-    spread = texts.sparkSession.sparkContext.broadcast
+    spread = lambda proposals: texts.sparkSession.sparkContext.broadcast(proposals.words)
     least = max(2, round(min_count * sample_share * LOWERED))
-    sampled = count_phrases(texts.sample(sample_share, seed=1), longest - 1).where("length > 0")
-    proposed, earlier = Proposals.of(sampled.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)), None
-    found = None
+    sampled = count_keys(texts.sample(sample_share, seed=1), longest - 1)
+    proposed = Proposals.of(sampled.where(F.col("n") >= least))
+    found = earlier = None
     while True:
-        counts = count_phrases(texts, longest, spread(proposed.words), earlier and spread(earlier.words)).groupBy("lang", "phrase").agg(
-            F.max("length").alias("length"), F.max("key").alias("key"), F.sum("n").alias("n"))
-        counts = stored(counts.where((F.col("n") >= min_count) | (F.col("length") == 0)), "phrase_counts")
-        found = counts if found is None else found.unionByName(counts)
-        border = Proposals.of(counts.where(F.col("length").between(1, longest - 1)))
+        counts = count_keys(texts, longest, spread(proposed), earlier and spread(earlier))
+        counts = stored(counts.where(F.col("n") >= min_count), "phrase_keys")
+        found = found | Proposals.of(counts) if found else Proposals.of(counts)
+        border = Proposals.of(counts.where(F.col("length") < longest))
         if border in proposed:
-            return found.drop("key")
+            break
         earlier, proposed = proposed, proposed | border
+    # Different phrases may share a key by chance, so wordings are counted for the result.
+    counts = count_wordings(texts, longest, spread(found))
+    return stored(counts.where((F.col("n") >= min_count) | (F.col("length") == 0)), "phrase_counts")
 
 
 def score_phrases(counts: DataFrame, inside_percent: int = INSIDE_PERCENT) -> DataFrame:
