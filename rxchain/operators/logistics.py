@@ -8,11 +8,14 @@ a sixth of the lines) is pre-combined on the map side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxchain.functions.columns import month_start, sum_or_zero
 from rxchain.operators.cleaning import distinct_orders
+from rxchain.operators.dimensions import small_dimension
 
 DISTINCT_SQL = ("(SELECT * FROM medicine_orders QUALIFY row_number() OVER "
                 "(PARTITION BY row_id ORDER BY loaded_at) = 1)")
@@ -140,3 +143,33 @@ SELECT current_stage, current_stage_location, count(*) AS lines, CAST(sum(order_
        avg(days_in_stage) AS avg_days_in_stage, max(days_in_stage) AS max_days_in_stage
 FROM {d} o GROUP BY ALL
 """.format(d=DISTINCT_SQL)
+
+
+# Batch numbers recalled at present.
+RECALLED = ("B-1924", "B-6692", "B-7201")
+
+
+def batch_recall_trace(df: DataFrame, batches: Sequence[str] = RECALLED) -> DataFrame:
+    """Every order line of the recalled batches, and where it is now.
+
+    Batch numbers can be missing or wrong, while all lines of one product and
+    expiry date are one batch.  So lines that share both with a listed line are
+    traced too, with ``listed`` false, and lead no further.
+    """
+    lines = distinct_orders(df.select("row_id", "order_id", "name", "batch_number", "expiry_date", "current_stage",
+                                      "current_stage_location", "distributor_location", "retailer_location",
+                                      "order_qty", "distributor_stock", "sales_qty"))
+    listed = F.coalesce(F.col("batch_number").isin(list(batches)), F.lit(False))
+    recalled = small_dimension(df.where(listed & F.col("name").isNotNull()).select(
+        F.col("name").alias("_name"), F.col("expiry_date").alias("_expiry")).distinct())
+    same = (F.col("name") == F.col("_name")) & (F.col("expiry_date") == F.col("_expiry"))
+    return lines.withColumn("listed", listed).join(recalled, same, "left").where(
+        F.col("listed") | F.col("_name").isNotNull()).drop("_name", "_expiry")
+
+
+BATCH_RECALL_TRACE_SQL = """
+WITH o AS (SELECT *, coalesce(batch_number IN ({batches}), false) AS listed FROM {d} t)
+SELECT row_id, order_id, name, batch_number, expiry_date, current_stage, current_stage_location, distributor_location,
+       retailer_location, order_qty, distributor_stock, sales_qty, listed
+FROM o WHERE listed OR EXISTS (SELECT 1 FROM o r WHERE r.listed AND r.name = o.name AND r.expiry_date = o.expiry_date)
+""".format(d=DISTINCT_SQL, batches=", ".join("'{}'".format(b) for b in RECALLED))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxchain.operators import demand as ops
+from rxchain.operators import demand as ops, revisions
 from rxchain.sources.tables import read_orders
 
 
@@ -83,3 +83,8 @@ def product_order_history(spark: SparkSession, root: str,
                           product: str = "Feverol 500") -> DataFrame:
     """Order lines of one product, as the dashboard history table."""
     return ops.product_order_history(read_orders(spark, root), product)
+
+
+def demand_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly demand as it was known at the end of each later month."""
+    return revisions.demand_revisions(read_orders(spark, root))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxchain.sources import feed
+from rxchain.operators import revisions
 from rxchain.session import job_path
+from rxchain.sources import feed
+from rxchain.sources.csv_files import read_orders_csv, write_orders_csv
 from rxchain.sources.tables import read_feed, read_orders
 from rxchain.sources.writers import write_table
 
@@ -40,3 +42,19 @@ def order_feed_upsert(spark: SparkSession, root: str, out: str | None = None) ->
     path = out or job_path(spark, "orders_merged", root)
     write_table(merged, path)
     return spark.read.parquet(path)
+
+
+def order_audit_trail_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write and return every change that later versions made to order lines."""
+    trail = revisions.order_audit_trail(read_orders(spark, root), feed.parse_feed(read_feed(spark, root)))
+    path = out or job_path(spark, "audit_trail", root)
+    write_table(trail, path)
+    return spark.read.parquet(path)
+
+
+def order_file_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the order table as a headed order file and return what loading it
+    gives."""
+    path = out or job_path(spark, "order_file", root)
+    write_orders_csv(read_orders(spark, root), path)
+    return read_orders_csv(spark, path)

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxchain.operators import demand, holt_winters as hw, trend_seasonal as ts
+from rxchain.operators import city_forecast, demand, holt_winters as hw, trend_seasonal as ts
 from rxchain.session import job_path
 from rxchain.sources.tables import read_orders
 from rxchain.sources.writers import write_table
@@ -147,3 +147,17 @@ def expiry_forecast_job(spark: SparkSession, root: str, out: str | None = None)
     write_table(ts.trend_seasonal_predict(models, ts.future_frame(series)), base + "/forecast")
     series.unpersist()
     return spark.read.parquet(base + "/forecast")
+
+
+def city_forecast_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write and return each product's monthly demand per retailer city: the
+    last year forecast from earlier months, and the next one.
+
+    The monthly sums are stored first, as several steps read them.
+    """
+    base = out or job_path(spark, "city_forecast", root)
+    orders = read_orders(spark, root)
+    write_table(hw.monthly_series(orders), base + "/series")
+    write_table(city_forecast.city_months(orders), base + "/cities")
+    write_table(city_forecast.city_forecast(spark.read.parquet(base + "/series"), spark.read.parquet(base + "/cities")), base + "/forecast")
+    return spark.read.parquet(base + "/forecast")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxchain.operators import features, rules
+from rxchain.operators import features, rules, seasonality, spelling, stock
 from rxchain.session import job_path
-from rxchain.sources.tables import read_catalog, read_orders, read_seasonal_factors
+from rxchain.sources.tables import (read_catalog, read_city_coords, read_orders, read_seasonal_factors,
+                                    table_path)
 from rxchain.sources.writers import write_table
 
 
@@ -71,3 +72,35 @@ def stock_status_summary(spark: SparkSession, root: str) -> DataFrame:
 def order_rule_audit(spark: SparkSession, root: str, as_of: str = rules.AS_OF) -> DataFrame:
     """Rule flags of every order line."""
     return rules.order_rule_audit(read_orders(spark, root), read_catalog(spark, root), as_of)
+
+
+def order_cleanse_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the order table in listed spelling and return it.
+
+    ``out`` becomes a folder that order jobs can take as their ``root``.
+    """
+    path = table_path(out or job_path(spark, "orders_cleansed", root), "medicine_orders")
+    write_table(spelling.cleanse_orders(read_orders(spark, root), read_catalog(spark, root), read_city_coords(spark, root)), path)
+    return spark.read.parquet(path)
+
+
+def expiry_waste_job(spark: SparkSession, root: str, as_of: str = rules.AS_OF, out: str | None = None) -> DataFrame:
+    """Write and return the distributor stock that will expire unsold."""
+    path = out or job_path(spark, "expiry_waste", root)
+    write_table(stock.expiry_waste(read_orders(spark, root), as_of), path)
+    return spark.read.parquet(path)
+
+
+def stock_allocation_job(spark: SparkSession, root: str, as_of: str = rules.AS_OF, out: str | None = None) -> DataFrame:
+    """Write and return the lots that serve each waiting order line."""
+    path = out or job_path(spark, "stock_allocation", root)
+    write_table(stock.stock_allocation(read_orders(spark, root), as_of), path)
+    return spark.read.parquet(path)
+
+
+def seasonal_factor_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write estimated factors in the form of ``seasonal_factors`` and return
+    them beside the listed ones."""
+    found = seasonality.estimated_factors(read_orders(spark, root), read_seasonal_factors(spark, root))
+    write_table(found.where("factor is not null").select("name", "month", "factor"), out or job_path(spark, "seasonal_factors", root))
+    return found

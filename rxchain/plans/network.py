@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxchain.operators import geo, logistics
+from rxchain.operators.sites import distributor_sites
 from rxchain.session import job_path
 from rxchain.sources.tables import read_city_coords, read_orders
 from rxchain.sources.writers import write_table
@@ -55,3 +58,16 @@ def batch_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_backlog(spark: SparkSession, root: str) -> DataFrame:
     return logistics.stage_backlog(read_orders(spark, root))
+
+
+def batch_recall_trace(spark: SparkSession, root: str, batches: Sequence[str] = logistics.RECALLED) -> DataFrame:
+    """Every order line of the recalled batches and where it is now."""
+    return logistics.batch_recall_trace(read_orders(spark, root), batches)
+
+
+def distributor_site_job(spark: SparkSession, root: str, sites: int = 5, out: str | None = None) -> DataFrame:
+    """Write and return the plan that serves every retailer city from the best
+    few distributor sites."""
+    path = out or job_path(spark, "distributor_sites", root)
+    write_table(distributor_sites(read_orders(spark, root), read_city_coords(spark, root), sites), path)
+    return spark.read.parquet(path)

@@ -3,18 +3,20 @@
 Order files may use the original display headers (``Quantity of Order``) or
 this library's column names; headers are trimmed, mapped to column names and
 every value is typed strictly: unreadable numbers and dates become NULL,
-whole numbers written with a zero fraction (``1230.0``) stay exact.
+whole numbers written with a zero fraction (``1230.0``) stay exact.  A quoted
+empty value is empty text; one without quotes is NULL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxchain.functions.columns import parse_date_text, parse_integer_text
 from rxchain.operators.cleaning import trim_headers
 from rxchain.sources.tables import CITY_COORDS_SCHEMA, ORDER_FIELDS
+from rxchain.sources.writers import write_table
 
 # Display headers of the order and feature files and the column each names.
 DISPLAY_HEADERS = {
@@ -71,7 +73,35 @@ def _typed(name: str, dtype: T.DataType):
         return F.try_to_timestamp(text).alias(name)
     if isinstance(dtype, T.DoubleType):
         return F.expr("try_cast(`{}` AS DOUBLE)".format(name)).alias(name)
-    return F.when(text != "", text).alias(name)
+    return text.alias(name)
+
+
+# Texts may hold line breaks, so a task has to read a file as a whole.
+ROWS_PER_FILE = 50_000
+
+
+def write_orders_csv(df: DataFrame, path: str) -> None:
+    """Write order lines as CSV under their display headers, replacing earlier
+    output; columns without one keep their names."""
+    headers = {column: header for header, column in DISPLAY_HEADERS.items()}
+    write_table(df.toDF(*[headers.get(c, c) for c in df.columns]), path, fmt="csv", rows_per_file=ROWS_PER_FILE)
+
+
+def numbered_by_file(df: DataFrame, file: str) -> DataFrame:
+    """Replace the column ``file`` by ``row_id``, counted from 0 through all
+    files in order of their paths.
+
+    A task reads each file as a whole and in order, so a line's place follows
+    from the first number that Spark gives to a line of its file, and the lines
+    of all earlier files are counted.  That is one row per file, and the driver
+    lists the files anyway, so the counts are broadcast and lines keep their order.
+    """
+    placed = df.withColumn("_at", F.monotonically_increasing_id())
+    files = placed.groupBy(F.col(file).alias("_path")).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.orderBy("_path")) - F.col("_lines")
+    files = files.select("_path", (before - F.col("_first")).alias("_shift"))
+    return placed.join(F.broadcast(files), F.col(file) == F.col("_path")).select(
+        (F.col("_at") + F.col("_shift")).alias("row_id"), *[c for c in df.columns if c != file])
 
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -79,12 +109,12 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Columns beyond the order fields (``row_id``, ``loaded_at``, feature
     columns) are kept: known ones typed, others as text.  A header repeated
-    in the file is read once.  Files without ``row_id`` get one by file order;
-    write the result once before using the ids in several jobs, as they change
-    when files are added.
+    in the file is read once.  Files without ``row_id`` get ids by file order,
+    the same at every use while the files stay.
     """
-    raw = trim_headers(spark.read.option("header", True).option("escape", '"')
-                       .option("multiLine", True).csv(path))
+    # NUL stands for a missing value, so that quoted empty text stays apart.
+    source = spark.read.options(header=True, escape='"', multiLine=True, nullValue="\0").csv(path)
+    raw = trim_headers(source.select("*", F.col("_metadata.file_path").alias("_file")))
     names, keep = [], []
     for i, c in enumerate(raw.columns):
         base = c.strip()
@@ -96,9 +126,7 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = raw.select(*[raw.columns[i] for i in keep]).toDF(*names)
     types = {**dict(ORDER_FIELDS), **EXTRA_TYPES}
     typed = raw.select(*[_typed(c, types[c]) if c in types else F.col(c) for c in raw.columns])
-    if "row_id" in names:
-        return typed
-    return typed.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    return typed.drop("_file") if "row_id" in names else numbered_by_file(typed, "_file")
 
 
 def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:

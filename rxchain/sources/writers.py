@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` to ``path``, replacing earlier output."""
-    writer = df.write.mode("overwrite")
+                partition_by: Sequence[str] = (), rows_per_file: int = 0) -> None:
+    """Write ``df`` to ``path``, replacing earlier output; ``rows_per_file``
+    limits the size of a file unless it is 0."""
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
