@@ -1,11 +1,11 @@
 """Licence notices in texts, found by compression against known wordings.
 
-In a text that speaks of licences or rights, runs of words shared with a
-template propose stretches, whatever lines they are on and whatever is around
-them.  The exact differences in words confirm a stretch.  It is compressed with
-zstandard alone and with the template as a raw dictionary; of templates for the
-same words, the one that saves the most bytes names the licence.  Templates are
-short notices, standard headers and full licence texts.
+Blocks of text around words that speak of licences or rights are candidates.
+Each is compressed with zstandard alone and with every template as a raw
+dictionary, and templates are ranked by the bytes that they save.  In this order,
+the exact differences in words confirm that a stretch of text in these blocks is
+the template, whatever lines it is on and whatever is around it.  Templates are short
+notices, standard headers and full licence texts.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import difflib
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow as pa
@@ -64,10 +64,16 @@ TEMPLATES = {
     "all-rights-reserved": ["All rights reserved."],
 }
 CANDIDATE = r"(?i)licen[sc]e|rights reserved|copyright|permission is hereby|redistribution and use|\bCC0\b"
+TELLING = re.compile(CANDIDATE)
+MARKS = re.compile(r"[^\w\s]*")
 MAX_DIFFERENCE = 0.25
 WORD = re.compile(r"[\w.]*\w")
 # Templates of so many words are looked up by three words in a row, others by two.
 LONG_TEMPLATE = 20
+# Characters around a telling word that belong to its block.
+REACH = 100
+# Lower levels overlook short matches.
+LEVEL = 15
 MEMO_NOTICES = 1 << 12
 NOTICES = "license string, saved long, difference double, changes array<string>"
 
@@ -87,17 +93,48 @@ class NoticeMatcher:
 
     def __init__(self, templates: dict[str, list[str]]):
         import zstandard
-        self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self.templates = [(name, WORD.findall(text.lower()), zstandard.ZstdCompressor(
-            level=3, write_content_size=False, write_dict_id=False, dict_data=zstandard.ZstdCompressionDict(
-                text.encode("utf-8"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-            for name, texts in templates.items() for text in texts]
+        options = {"level": LEVEL, "write_content_size": False, "write_checksum": False}
+        self.plain = zstandard.ZstdCompressor(**options)
+        self.templates = []
+        for name, texts in templates.items():
+            for text in texts:
+                wording = WORD.findall(text.lower())
+                known = zstandard.ZstdCompressionDict(" ".join(wording).encode("utf-8"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+                known.precompute_compress(level=LEVEL)
+                self.templates.append((name, wording, zstandard.ZstdCompressor(**options, write_dict_id=False, dict_data=known)))
         self.places = defaultdict(list)
         for i, (_, wording, _) in enumerate(self.templates):
             size = 3 if len(wording) >= LONG_TEMPLATE else 2
             for place in range(len(wording) - size + 1):
                 self.places[tuple(wording[place:place + size])].append((i, place))
-        self.memo: dict[tuple, dict | None] = {}
+        self.memo: dict[tuple, object] = {}
+
+    def once(self, work, *key):
+        """``work(*key)``, remembered for copies."""
+        if key not in self.memo:
+            if len(self.memo) >= MEMO_NOTICES:
+                self.memo.clear()
+            self.memo[key] = work(*key)
+        return self.memo[key]
+
+    def blocks(self, text: str, starts: list[int]):
+        """First and last word of each candidate block."""
+        first = last = None
+        for hit in TELLING.finditer(text):
+            if last is None or hit.start() - REACH > last:
+                if last is not None:
+                    yield bisect_left(starts, first), bisect_left(starts, last)
+                first = hit.start() - REACH
+            last = hit.end() + REACH
+        if last is not None:
+            yield bisect_left(starts, first), bisect_left(starts, last)
+
+    def savings(self, block: str) -> dict[int, int]:
+        """The templates that shorten the block, with the bytes that they save."""
+        data = block.encode("utf-8")
+        alone = len(self.plain.compress(data))
+        saved = {i: alone - len(primed.compress(data)) for i, (_, _, primed) in enumerate(self.templates)}
+        return {i: n for i, n in saved.items() if n > 0}
 
     def stretches(self, words: list[str]):
         """Template, first and last word of stretches that may be notices."""
@@ -123,35 +160,36 @@ class NoticeMatcher:
 
     def compare(self, i: int, notice: str) -> dict | None:
         """How a stretch differs from a template; None if by too much."""
-        name, wording, primed = self.templates[i]
-        words, data = WORD.findall(notice.lower()), notice.encode("utf-8")
+        wording, words = self.templates[i][1], WORD.findall(notice.lower())
         steps = [s for s in difflib.SequenceMatcher(None, wording, words, autojunk=False).get_opcodes() if s[0] != "equal"]
         changed = sum(max(b - a, d - c) for _, a, b, c, d in steps) / max(len(wording), len(words), 1)
-        if changed > MAX_DIFFERENCE:
-            return None
-        saved = len(self.plain.compress(data)) - len(primed.compress(data))
-        return None if saved <= 0 else {"license": name, "saved": saved, "difference": changed, "changes": [
+        return None if changed > MAX_DIFFERENCE else {"difference": changed, "changes": [
             "{} -> {}".format(" ".join(wording[a:b]), " ".join(words[c:d])) for _, a, b, c, d in steps]}
 
     def match(self, text: str) -> list[dict]:
         """The notices of a text in order, none over another."""
         spans = [m.span() for m in WORD.finditer(text)]
+        words, saved = [text[a:b].lower() for a, b in spans], Counter()
+        stretches = defaultdict(list)
+        for i, start, stop in self.stretches(words):
+            stretches[i].append((start, stop))
+        # Text that shares no words with any template needs no ranking.
+        for begin, end in self.blocks(text, [a for a, _ in spans]) if stretches else ():
+            for i, n in self.once(self.savings, " ".join(words[begin:end])).items():
+                saved.update({(i, start, stop): n for start, stop in stretches[i] if start < end and stop > begin})
         found = []
-        for i, start, stop in self.stretches([text[a:b].lower() for a, b in spans]):
+        for (i, start, stop), n in saved.most_common():
             # Marks that follow the last word belong to the notice.
-            first, last = spans[start][0], re.compile(r"[^\w\s]*").match(text, spans[stop - 1][1]).end()
-            key = (i, text[first:last])
-            if key not in self.memo:
-                if len(self.memo) >= MEMO_NOTICES:
-                    self.memo.clear()
-                self.memo[key] = self.compare(*key)
-            if self.memo[key]:
-                found.append((-self.memo[key]["saved"], self.memo[key]["difference"], i, start, stop, first, key))
+            first, last = spans[start][0], MARKS.match(text, spans[stop - 1][1]).end()
+            change = self.once(self.compare, i, text[first:last])
+            if change:
+                found.append((-n, change["difference"], i, start, stop, {
+                    "line": text.count("\n", 0, first), "notice": text[first:last], "license": self.templates[i][0], "saved": n} | change))
         taken, kept = bytearray(len(spans)), []
-        for _, _, _, start, stop, first, key in sorted(found):
+        for _, _, _, start, stop, notice in sorted(found, key=lambda x: x[:5]):
             if not any(taken[start:stop]):
                 taken[start:stop] = b"\1" * (stop - start)
-                kept.append((first, {"line": text.count("\n", 0, first), "notice": key[1]} | self.memo[key]))
+                kept.append((start, notice))
         return [notice for _, notice in sorted(kept, key=lambda k: k[0])]
 
 
@@ -160,9 +198,9 @@ def find_notices(docs: DataFrame, templates: dict[str, list[str]] | None = None,
     """One row per notice: ``id``, ``line`` (its first, from 0), ``notice``, ``license``,
     ``saved`` bytes, ``difference`` (share of words) and ``changes``.
 
-    Null and empty texts have none; repeated rows give repeated notices; of
-    equally near templates, the one that saves more bytes counts; other columns
-    are ignored.
+    ``saved`` is what the template saves in the blocks of the notice.  Null and empty texts
+    have no notices; repeated rows give repeated ones; where templates overlap,
+    the one that saves more bytes counts; other columns are ignored.
     """
     known = license_texts() if templates is None else templates
 

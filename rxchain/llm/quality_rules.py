@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxchain.llm.corpus import WORD_BREAK, fresh_name, let, read_documents
+from rxchain.llm.corpus import WORD_BREAK, fresh_name, let, read_documents, stored
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -91,6 +91,23 @@ def host_verdicts(judged: DataFrame, host: str, failed: str,
         "host", "n_docs", shrunk.alias("failure_rate"), (shrunk > max_failures).alias("host_failed"))
 
 
+def measured_documents(docs: DataFrame, quality: str, text_col: str = "text") -> DataFrame:
+    """Add the struct ``quality``: a document's counts and ``base_failed``."""
+    return docs.withColumn(quality, let(document_measures(F.col(text_col)), lambda m: m.withField("base_failed", fails_alone(m))))
+
+
+def judge_measured(measured: DataFrame, quality: str, host_col: str = "source") -> DataFrame:
+    """Add ``kept`` to the struct ``quality`` by the rules for documents and
+    hosts.  ``measured`` is read twice, so store it first."""
+    host, failed = (fresh_name(measured, c) for c in ("host", "host_failed"))
+    hosts = host_verdicts(measured.select(F.col(host_col), F.col(quality).base_failed.alias("failed")), host_col, "failed")
+    # Only rejected hosts are joined; all others pass.
+    rejected = hosts.where("host_failed").select(F.col("host").alias(host), F.lit(True).alias(failed))
+    kept = ~F.col(quality).base_failed & F.col(failed).isNull()
+    return measured.join(rejected, F.col(host_col).eqNullSafe(F.col(host)), "left").withColumn(
+        quality, F.col(quality).withField("kept", kept)).drop(host, failed)
+
+
 def judge_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Add ``quality``: the document's counts, ``base_failed`` and ``kept``.
 
@@ -98,18 +115,11 @@ def judge_documents(docs: DataFrame, text_col: str = "text", host_col: str = "so
     host.  Repeated rows are judged alike; an empty table stays empty.  When
     the table has a column ``quality``, the new one gets a leading underscore.
     """
-    quality, host, failed = (fresh_name(docs, c) for c in ("quality", "host", "host_failed"))
-    measures = document_measures(F.col(text_col))
-    judged = docs.withColumn(quality, let(measures, lambda m: m.withField("base_failed", fails_alone(m))))
-    hosts = host_verdicts(judged.select(F.col(host_col), F.col(quality).base_failed.alias("failed")), host_col, "failed")
-    # Only rejected hosts are joined; all others pass.
-    rejected = hosts.where("host_failed").select(F.col("host").alias(host), F.lit(True).alias(failed))
-    kept = ~F.col(quality).base_failed & F.col(failed).isNull()
-    return judged.join(rejected, F.col(host_col).eqNullSafe(F.col(host)), "left").withColumn(
-        quality, F.col(quality).withField("kept", kept)).drop(host, failed)
+    quality = fresh_name(docs, "quality")
+    return judge_measured(stored(measured_documents(docs, quality, text_col), "measured_documents"), quality, host_col)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The counts and the verdict of every document."""
-    docs = read_documents(spark, root).select("doc_id", "text", "source")
-    return judge_documents(docs).select("doc_id", "quality.*")
+    measured = measured_documents(read_documents(spark, root), "quality").select("doc_id", "source", "quality")
+    return judge_measured(stored(measured, "document_measures"), "quality").select("doc_id", "quality.*")

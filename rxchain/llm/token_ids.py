@@ -3,8 +3,8 @@
 Byte-pair encoders never merge across white space that follows a word, so a
 text's ids are its words' ids in order.  A batch of texts is cut into words,
 each distinct word is encoded by the ``tokenizers`` library, and the ids are
-gathered back into text order with NumPy.  Texts with runs of white space or
-unusual spaces go whole through the tokenizer.
+gathered back into text order with NumPy.  Texts with runs of white space,
+unusual spaces or strings of special tokens go whole through the tokenizer.
 """
 
 from __future__ import annotations
@@ -62,16 +62,18 @@ def byte_letters() -> dict[int, str]:
 class TextEncoder:
     """Encodes batches of texts with a ``tokenizers`` JSON file.
 
-    Strings of special tokens in a text are ordinary text, and no special
-    tokens are added.
+    No special tokens are added.  A special token's string in a text is that
+    token, as the library has it, or ordinary text with ``plain_strings``.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain_strings: bool = False):
         import json
 
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_strings
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = "" if plain_strings else "|".join(re.escape(token.content) for token in added)
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
@@ -104,6 +106,8 @@ class TextEncoder:
         """All ids of ``texts`` (null: empty) and the number of ids of each."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         irregular = pc.match_substring_regex(texts, IRREGULAR_SPACE)
+        if self.special:
+            irregular = pc.or_(irregular, pc.match_substring_regex(texts, self.special))
         words = pc.split_pattern(pc.if_else(irregular, "", texts), " ")
         irregular = np.flatnonzero(irregular.to_numpy(zero_copy_only=False))
         bounds = words.offsets.to_numpy()

@@ -79,3 +79,20 @@ def test_notices_inside_longer_texts(spark):
     assert sorted((r.id, r.line, r.license) for r in found) == [
         (1, 0, "MIT"), (2, 0, "all-rights-reserved"), (3, 1, "Apache-2.0"), (4, 0, "MIT"), (5, 2, "GPL-3.0"),
         (6, 0, "Apache-2.0"), (7, 0, "MIT"), (7, 1, "CC-BY-4.0")]
+
+
+def test_each_full_text_names_its_licence(spark):
+    texts = [(name, text) for name, found in license_texts().items() for text in found if len(text) > 900]
+    rows = [(i, "Read this first.\n" + text + "\nThank you for reading.") for i, (_, text) in enumerate(texts)]
+    found = {(r.id, r.license) for r in find_notices(spark.createDataFrame(rows, "doc_id long, text string")).where("length(notice) > 800").collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(texts)}
+
+
+def test_best_template_by_comparing_all(spark):
+    # Every short template with one word put in, inside made-up prose, must come back as the one that differs least.
+    short = [(name, text) for name, found in license_texts().items() for text in found if 6 <= len(text.split()) < 60]
+    rows = [(i, "Nothing else is said here. " + " ".join([*text.split()[:4], "really", *text.split()[4:]]) + "\nAnd that was all.")
+            for i, (_, text) in enumerate(short)]
+    found = {r.id: r for r in find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r.license for i, r in found.items()} == {i: name for i, (name, _) in enumerate(short)}
+    assert all(r.changes == [" -> really"] for r in found.values())

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -13,11 +14,11 @@ from rxchain.llm.corpus import once_per_worker, tokenizer_path
 from rxchain.llm.packing import pack_documents
 from rxchain.llm.sentence_pieces import encode_pieces
 from rxchain.llm.token_file import Boundaries, read_token_file, write_token_file
+from rxchain.llm.token_ids import TextEncoder
 
 
 def plain_ids(name: str, texts: list, end_id: int) -> list:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, end_id] for t in texts]
 
 
@@ -43,10 +44,33 @@ def test_token_file_round_trip(spark, documents, texts, tmp_path):
     assert [r.start for r in rows] == [0, *np.cumsum([len(e) for e in expected])[:-1].tolist()]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_strings_of_special_tokens(name):
+    texts = pa.array(["one<|endoftext|>two", "a <|endoftext|> <|startoftext|>", "<|EndOfText|>", "no such string", None])
+    plain = Tokenizer.from_file(tokenizer_path(name))
+    for plain_strings in (False, True):
+        plain.encode_special_tokens = plain_strings
+        ids, lengths = TextEncoder(tokenizer_path(name), plain_strings).encode(texts)
+        expected = [plain.encode(t or "", add_special_tokens=False).ids for t in texts.to_pylist()]
+        assert ids.tolist() == sum(expected, []) and lengths.tolist() == list(map(len, expected))
+
+
+def test_chosen_documents(spark, texts, tmp_path):
+    rows = [(7 * i - 300, t) for i, t in enumerate(texts)] + [(None, "x"), (None, "y"), (7, "twice"), (7, "twice"), (1 << 62, "far")]
+    path = str(tmp_path / "tokens")
+    write_token_file(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), tokenizer_path("word_bpe_49k.json"), path)
+    everything = read_token_file(spark, path).collect()
+    assert len(everything) == len(rows)
+    wanted = {-300, 8, 7, 15, 1 << 62}
+    found = read_token_file(spark, path, [*wanted, 7]).collect()
+    assert sorted(found) == sorted(r for r in everything if r.doc_id in wanted) and len(found) == 6
+
+
 def test_boundaries_select():
     values = np.cumsum(np.random.default_rng(2).integers(1, 3000, 1500))
     marks = Boundaries.of(values)
     assert marks.all().tolist() == [marks[i] for i in range(len(values))] == values.tolist()
+    assert [marks.place(v) for v in (0, *values[::99], values[-1] + 1)] == np.searchsorted(values, [0, *values[::99], values[-1] + 1]).tolist()
 
 
 def test_sentence_pieces_equal_the_original_library(documents, texts):
