@@ -50,7 +50,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     groups = near_duplicates(docs, NEAR_WORDS, NEAR_PERCENT, id_col=key).select(F.col("id").alias(key), "component")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", key)
     first = groups.join(docs.select(key, "doc_id"), key).groupBy("component").agg(F.min(order).alias("first"))
-    return docs.join(first.select(F.col("first")[key].alias(key)), key, "left_semi").drop(key).distinct()
+    kept = docs.join(first.select(F.col("first")[key].alias(key)), key, "left_semi").drop(key)
+    # Texts without words are in no group, so only they can still repeat.
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return kept.where(worded).unionByName(kept.where(~worded).distinct())
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
