@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxchain.llm.corpus import read_documents, stored
+from rxchain.llm.key_table import KeyTable
 from rxchain.llm.token_ids import slices
 from rxchain.llm.word_sets import ODD, TEXT_BYTES, lowered, mixed, span_hashes
 
@@ -33,40 +34,12 @@ INSIDE_PERCENT = 50
 SAMPLE_SHARE = 0.25
 # The sample's threshold is lowered by this factor, to two at least.
 LOWERED = 0.8
-TABLE_BITS = 1 << 27
 SPACES, PIECE_ENDS = b" \t", b".,;:!?\n\v\f\r"
 SCORE_SCALE = 1_000_000
 # Tasks among which the best phrases of a language are chosen first.
 RANK_SLICES = 64
 
 
-class Proposals:
-    """A fixed table of bits that holds the keys of proposed phrases."""
-
-    def __init__(self, words: np.ndarray):
-        self.words = words
-
-    @classmethod
-    def of(cls, keys: DataFrame) -> "Proposals":
-        """Collects the bits set by ``key``, never the keys themselves."""
-        place = F.col("key").bitwiseAND(TABLE_BITS - 1)
-        bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
-        rows = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-        words = np.zeros(TABLE_BITS // 64, np.uint64)
-        words[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-        return cls(words)
-
-    def __contains__(self, other: "Proposals") -> bool:
-        return not np.any(other.words & ~self.words)
-
-    def __or__(self, other: "Proposals") -> "Proposals":
-        return Proposals(self.words | other.words)
-
-    def hold(self, keys: np.ndarray) -> np.ndarray:
-        word = self.words[(keys >> np.uint64(6)) & np.uint64(len(self.words) - 1)]
-        return (word >> (keys & np.uint64(63))) & np.uint64(1) == 1
-
-
 class PhraseText:
     """The words of some texts, A-Z in lower case, and the phrases they form."""
 
@@ -116,12 +89,12 @@ def count_keys(texts: DataFrame, longest: int, proposed=None, earlier=None) -> D
     """``length``, ``key`` and count ``n`` of phrases with up to ``longest``
     words.
 
-    With the broadcast words of :class:`Proposals`, longer phrases need both
+    With the broadcast words of :class:`KeyTable`, longer phrases need both
     parts among ``proposed`` and not both among ``earlier``, those of the pass
     before; only a first pass counts single words.
     """
     def parts_held(table, shorter):
-        held = Proposals(table.value).hold(shorter)
+        held = KeyTable(table.value).hold(shorter)
         return held[:-1] & held[1:]
 
     def count(batches):
@@ -151,7 +124,7 @@ def count_wordings(texts: DataFrame, longest: int, wanted) -> DataFrame:
             words = np.bincount(text.lang, minlength=len(text.langs))
             found = [(text.langs, pa.array([""] * len(words)), 0, words)]
             for length, keys, valid in text.phrases(longest):
-                at = np.flatnonzero(valid & Proposals(wanted.value).hold(keys))
+                at = np.flatnonzero(valid & KeyTable(wanted.value).hold(keys))
                 _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
                 if len(n):
                     at = at[first]
@@ -171,13 +144,13 @@ def frequent_phrases(texts: DataFrame, longest: int = LONGEST, min_count: int =
     spread = lambda proposals: texts.sparkSession.sparkContext.broadcast(proposals.words)
     least = max(2, round(min_count * sample_share * LOWERED))
     sampled = count_keys(texts.sample(sample_share, seed=1), longest - 1)
-    proposed = Proposals.of(sampled.where(F.col("n") >= least))
+    proposed = KeyTable.of(sampled.where(F.col("n") >= least))
     found = earlier = None
     while True:
         counts = count_keys(texts, longest, spread(proposed), earlier and spread(earlier))
         counts = stored(counts.where(F.col("n") >= min_count), "phrase_keys")
-        found = found | Proposals.of(counts) if found else Proposals.of(counts)
-        border = Proposals.of(counts.where(F.col("length") < longest))
+        found = found | KeyTable.of(counts) if found else KeyTable.of(counts)
+        border = KeyTable.of(counts.where(F.col("length") < longest))
         if border in proposed:
             break
         earlier, proposed = proposed, proposed | border

@@ -11,7 +11,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from rxchain.llm import phrase_mining
+from rxchain.llm import key_table
 from rxchain.llm.integer_clusters import cluster
 from rxchain.llm.phrase_mining import mine_phrases
 
@@ -92,7 +92,7 @@ def test_phrases(spark, texts, share):
 
 
 def test_phrases_with_a_crowded_table(spark, monkeypatch):
-    monkeypatch.setattr(phrase_mining, "TABLE_BITS", 64)
+    monkeypatch.setattr(key_table, "TABLE_BITS", 64)
     rows = [("one two three four. two three", "en")] * 12 + [(None, None), ("", "en")]
     docs = spark.createDataFrame(rows, "text string, lang string")
     assert sorted(map(tuple, mine_phrases(docs).collect())) == plain_phrases(rows, 10, 2000)
