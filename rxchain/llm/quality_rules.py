@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxchain.llm.corpus import WORD_BREAK, fresh_name, let, read_documents, stored
+from rxchain.llm.corpus import WORD_BREAK, fresh_name, let, read_documents, small_side, stored
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -98,11 +98,11 @@ def measured_documents(docs: DataFrame, quality: str, text_col: str = "text") ->
 
 def judge_measured(measured: DataFrame, quality: str, host_col: str = "source") -> DataFrame:
     """Add ``kept`` to the struct ``quality`` by the rules for documents and
-    hosts.  ``measured`` is read twice, so store it first."""
+    hosts.  ``measured`` is read twice, so store it first if it is narrow."""
     host, failed = (fresh_name(measured, c) for c in ("host", "host_failed"))
     hosts = host_verdicts(measured.select(F.col(host_col), F.col(quality).base_failed.alias("failed")), host_col, "failed")
     # Only rejected hosts are joined; all others pass.
-    rejected = hosts.where("host_failed").select(F.col("host").alias(host), F.lit(True).alias(failed))
+    rejected = small_side(hosts.where("host_failed").select(F.col("host").alias(host), F.lit(True).alias(failed)), "rejected_hosts")
     kept = ~F.col(quality).base_failed & F.col(failed).isNull()
     return measured.join(rejected, F.col(host_col).eqNullSafe(F.col(host)), "left").withColumn(
         quality, F.col(quality).withField("kept", kept)).drop(host, failed)
@@ -116,7 +116,8 @@ def judge_documents(docs: DataFrame, text_col: str = "text", host_col: str = "so
     the table has a column ``quality``, the new one gets a leading underscore.
     """
     quality = fresh_name(docs, "quality")
-    return judge_measured(stored(measured_documents(docs, quality, text_col), "measured_documents"), quality, host_col)
+    # Measuring again for the hosts takes less than a stored copy of all texts.
+    return judge_measured(measured_documents(docs, quality, text_col), quality, host_col)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
