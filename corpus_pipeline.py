@@ -37,8 +37,11 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def with_row_key(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with a stored number for each row, as ids may be missing or
-    repeated."""
+    """``docs`` with a number for each row: the id if each row has its own, else
+    a new number that is stored with the rows."""
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn(key, F.col("doc_id"))
     return stored(docs.withColumn(key, F.monotonically_increasing_id()), "pipeline/row_keys")
 
 
