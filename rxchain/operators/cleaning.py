@@ -95,17 +95,6 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(cols))
 
 
-def product_orders(df: DataFrame, name: str) -> DataFrame:
-    """Dated order lines of one product: ``row_id, order_date, order_qty``."""
-    lines = df.where(F.col("name") == F.lit(name)).select("row_id", "order_date", "order_qty")
-    return distinct_orders(lines)
-
-
-def history_until(monthly: DataFrame, cutoff: str, month_col: str = "month") -> DataFrame:
-    """Keep months whose first day is on or before ``cutoff``."""
-    return monthly.where(F.col(month_col) <= F.to_date(F.lit(cutoff)))
-
-
 def select_available(df: DataFrame, wanted: Sequence[str],
                      required: Sequence[str] = ()) -> DataFrame:
     """Keep the wanted columns that exist; raise if a required one is absent."""
