@@ -86,28 +86,45 @@ def newest_candidates(parsed: DataFrame) -> DataFrame:
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
-def upsert_orders(orders: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Merge clean feed lines into the order table by ``row_id``.
-
-    The newest clean line of a row replaces the stored row when it was
-    received no earlier than the stored row was loaded; unknown rows are
-    inserted and other stored rows stay.  Stored copies of a line are equal,
-    so a ``distinct`` removes them.  Hash-partitioning the stored table by
-    ``row_id`` first makes that ``distinct`` local to each partition and lets
-    the join on ``row_id`` reuse the partitioning: one shuffle of the table.
-    Merging the same feed again gives the same table.
+def merge_lines(table: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Merge clean feed lines into ``table`` by ``row_id``.
+
+    ``table`` has the order columns and ``line_id``: the feed line that a row
+    came from, NULL for a row of the original order table.  An original row
+    gives way to a line received no earlier than the row was loaded, a row from
+    the feed only to a later line (``received_at``, then ``line_id``).  So
+    merging lines in several steps, in any order or again, gives the same table
+    as merging them at once.
+
+    Stored copies of a line are equal, so a ``distinct`` removes them.
+    Hash-partitioning the table by ``row_id`` first makes that ``distinct``
+    local to each partition and lets the join on ``row_id`` reuse the
+    partitioning: one shuffle of the table.
     """
-    stored = orders.repartition("row_id").distinct().select(
-        "row_id", F.struct(*ORDER_FIELD_NAMES, "loaded_at").alias("_stored"))
+    stored = table.repartition("row_id").distinct().select(
+        "row_id", F.struct(*ORDER_FIELD_NAMES, "loaded_at", "line_id").alias("_stored"))
     cand = newest_candidates(parsed).select(
-        "row_id", F.struct(*ORDER_FIELD_NAMES, F.col("received_at").alias("loaded_at")).alias("_cand"))
+        "row_id", F.struct(*ORDER_FIELD_NAMES, F.col("received_at").alias("loaded_at"), "line_id").alias("_cand"))
     merged = stored.join(cand, "row_id", "full_outer")
-    take_cand = F.col("_stored").isNull() | (
-        F.col("_cand").isNotNull() & (F.col("_cand.loaded_at") >= F.col("_stored.loaded_at")))
+    # Structs compare field by field, with NULL before every value.
+    version = lambda row: F.struct(F.col(row + ".loaded_at"), F.col(row + ".line_id"))
+    newer = F.when(F.col("_stored.line_id").isNull(), F.col("_cand.loaded_at") >= F.col("_stored.loaded_at")).otherwise(
+        version("_cand") > version("_stored"))
+    take_cand = F.col("_stored").isNull() | (F.col("_cand").isNotNull() & newer)
     row = F.when(take_cand, F.col("_cand")).otherwise(F.col("_stored"))
     return merged.select("row_id", row.alias("_row")).select("row_id", "_row.*")
 
 
+def without_line_ids(orders: DataFrame) -> DataFrame:
+    """The original order table in the form that :func:`merge_lines` takes."""
+    return orders.withColumn("line_id", F.lit(None).cast("long"))
+
+
+def upsert_orders(orders: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The order table with all clean feed lines merged in by ``row_id``."""
+    return merge_lines(without_line_ids(orders), parsed).drop("line_id")
+
+
 PARSE_SQL_INT = ("CASE WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '-?[0-9]+(\\.0+)?') "
                  "THEN TRY_CAST(regexp_extract(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^(-?[0-9]+)', 1) AS {t}) END")
 PARSE_SQL_DATE = ("CASE WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "

@@ -7,6 +7,7 @@ are addressed as ``<root>/<name>.parquet``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -99,3 +100,13 @@ def read_seasonal_factors(spark: SparkSession, root: str) -> DataFrame:
 
 def read_city_coords(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(CITY_COORDS_SCHEMA).parquet(table_path(root, "city_coords"))
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where no write has finished yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

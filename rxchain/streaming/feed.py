@@ -3,20 +3,25 @@
 Every micro-batch of feed lines is parsed.  Its clean lines go to a folder named
 by the batch, with the time and id that order them, and its unreadable lines to
 a quarantine folder of the same kind.  A batch therefore costs only its own
-lines.  The current table is the original one merged with all clean lines so
-far, by the rule of the batch job, so batch boundaries do not matter.  A batch
-replayed after a failure replaces its own folder and changes nothing.
+lines, and one replayed after a failure replaces its own folder.
 
-To fold the lines into a new order table, write :func:`current_table` to a new
-path and start the next stream from it with a new lines folder.
+When a run of the stream ends, :func:`fold` merges the batches that are new
+since the last fold into a new copy of the order table.  Rows keep the id of the
+line they came from, so neither batch boundaries nor folds change the result.
+A log of folds names the current copy.  It gets its entry after the copy is
+complete: a fold that stops halfway leaves the current table as it was, and the
+next one merges the same batches.  Earlier copies stay for their readers.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxchain.sources.feed import parse_feed, quarantine, upsert_orders, valid_lines
+from rxchain.sources.feed import merge_lines, parse_feed, quarantine, valid_lines, without_line_ids
+from rxchain.sources.tables import read_if_written
 from rxchain.streaming.sources import run_to_end
 
 
@@ -33,15 +38,34 @@ def keep_batch(lines: str, quarantine_root: str):
     return apply
 
 
-def current_table(spark: SparkSession, lines: str, initial: DataFrame) -> DataFrame:
-    """``initial`` merged with every clean line that has arrived."""
-    try:
-        arrived = spark.read.parquet(lines).drop("batch")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return initial.distinct()
-    return upsert_orders(initial, arrived)
+def last_fold(spark: SparkSession, tables: str) -> tuple[int, str | None]:
+    """The last batch merged into the order table, and where that table is."""
+    log = read_if_written(spark, tables + "/log")
+    if log is None:
+        return -1, None
+    newest = log.orderBy(F.desc("through_batch")).first()
+    return newest["through_batch"], newest["path"]
+
+
+def fold(spark: SparkSession, lines: str, tables: str, initial: DataFrame) -> DataFrame:
+    """Merge the batches since the last fold and return the order table.
+
+    The first fold starts from ``initial``, later ones from the table that the
+    fold before wrote under ``tables``.  Call it while no batch is being
+    written, as :func:`finish_upsert` does.
+    """
+    through, path = last_fold(spark, tables)
+    table = without_line_ids(initial) if path is None else spark.read.parquet(path)
+    arrived = read_if_written(spark, lines)
+    fresh = None if arrived is None else arrived.where(F.col("batch") > through)
+    newest = None if fresh is None else fresh.agg(F.max("batch")).first()[0]
+    if newest is None:
+        return table.drop("line_id").distinct()
+    path = "{}/{}".format(tables, uuid.uuid4().hex)
+    merge_lines(table, fresh.drop("batch")).write.parquet(path)
+    entry = spark.createDataFrame([(newest, path)], "through_batch long, path string")
+    entry.coalesce(1).write.mode("append").parquet(tables + "/log")
+    return spark.read.parquet(path).drop("line_id")
 
 
 def start_feed_upsert(feed: DataFrame, lines: str, quarantine_root: str, checkpoint: str,
@@ -52,6 +76,7 @@ def start_feed_upsert(feed: DataFrame, lines: str, quarantine_root: str, checkpo
     return writer.start()
 
 
-def finish_upsert(spark: SparkSession, query, lines: str, initial: DataFrame) -> DataFrame:
+def finish_upsert(spark: SparkSession, query, lines: str, tables: str, initial: DataFrame) -> DataFrame:
+    """Wait for the stream to end and fold its batches into the order table."""
     run_to_end(query)
-    return current_table(spark, lines, initial)
+    return fold(spark, lines, tables, initial)
