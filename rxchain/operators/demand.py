@@ -274,22 +274,6 @@ FROM l JOIN e USING (name), range(1, 13) t(h)
 """.format(eligible=ELIGIBLE_SERIES_SQL)
 
 
-def total_quantity(df: DataFrame) -> DataFrame:
-    """Ordered quantity per product over all its lines, undated ones included."""
-    lines = distinct_orders(df.where(F.col("name").isNotNull()).select("row_id", "name", "order_qty"))
-    return lines.groupBy("name").agg(sum_or_zero(F.col("order_qty")).alias("total_qty"))
-
-
-def avg_monthly_demand(df: DataFrame) -> DataFrame:
-    """Mean of each product's monthly sums over months with orders."""
-    return monthly_demand(df).groupBy("name").agg(F.avg("qty").alias("avg_monthly_qty"))
-
-
-def peak_monthly_demand(df: DataFrame) -> DataFrame:
-    """Largest monthly sum of each product."""
-    return monthly_demand(df).groupBy("name").agg(F.max("qty").alias("peak_monthly_qty"))
-
-
 def product_dashboard(df: DataFrame) -> DataFrame:
     """Total, average and peak monthly quantity per product, with display text.
 

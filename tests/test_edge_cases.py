@@ -255,9 +255,10 @@ def test_coercion_helpers(spark):
 def test_dashboard_parts_and_expiry(spark):
     df = orders(spark, {"order_date": D(2024, 1, 5), "order_qty": 100},
                 {"order_date": D(2024, 2, 5), "order_qty": 300}, {"order_date": None, "order_qty": 70})
-    assert demand.total_quantity(df).collect()[0]["total_qty"] == 470
-    assert demand.avg_monthly_demand(df).collect()[0]["avg_monthly_qty"] == 200.0
-    assert demand.peak_monthly_demand(df).collect()[0]["peak_monthly_qty"] == 300
+    figures = demand.product_dashboard(df).collect()[0]
+    assert figures["total_qty"] == 470
+    assert figures["avg_monthly_qty"] == 200.0
+    assert figures["peak_monthly_qty"] == 300
     shelf = df.withColumn("shelf_life_days", F.lit(180))
     got = rules.expiry_from_shelf_life(shelf).where(F.col("row_id") == 1).collect()[0]
     assert got["expiry_date"] == D(2024, 7, 3)

@@ -7,7 +7,7 @@ import datetime as dt
 from rxchain.operators.demand import monthly_demand
 from rxchain.sources.csv_files import read_locations_csv, read_orders_csv
 from rxchain.sources.tables import ORDER_FIELD_NAMES
-from rxchain.sources.writers import write_table
+from rxchain.sources.writers import export_predictions, write_table
 
 from builders import orders
 
@@ -50,3 +50,16 @@ def test_parquet_round_trip(spark, tmp_path):
     write_table(df, path)
     write_table(df, path)
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_exported_predictions(spark, tmp_path):
+    scored = spark.createDataFrame(
+        [(1, dt.date(2024, 1, 5), dt.date(2024, 7, 3), 180, 176.5, 3.5), (2, None, dt.date(2024, 7, 3), None, 90.0, None)],
+        "row_id long, order_date date, expiry_date date, shelf_life_days int, predicted_shelf_life_days double, "
+        "prediction_error double")
+    path = str(tmp_path / "predictions")
+    export_predictions(scored, path)
+    rows = spark.read.option("header", True).csv(path).orderBy("predicted_shelf_life_days").collect()
+    assert [r.asDict() for r in rows] == [
+        {"order_date": "2024-01-05", "expiry_date": "2024-07-03", "predicted_shelf_life_days": "176.5", "prediction_error": "3.5"},
+        {"order_date": None, "expiry_date": "2024-07-03", "predicted_shelf_life_days": "90.0", "prediction_error": None}]

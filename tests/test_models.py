@@ -13,6 +13,8 @@ from rxchain.operators import holt_winters as hw
 from rxchain.operators import shelf_life as sl
 from rxchain.operators import trend_seasonal as ts
 from rxchain.operators.features import feature_table
+from rxchain.plans import forecast as forecast_jobs
+from rxchain.plans import shelf_life as shelf_life_jobs
 
 from builders import orders
 
@@ -145,3 +147,31 @@ def test_trend_seasonal_backtest_on_a_planted_series(spark):
     naive = np.mean(np.abs(y[36:48] - y[48:]))
     assert got["naive_mae"] == pytest.approx(naive)
     assert got["mae"] < 0.05 * y.mean() and got["skill"] > 0.5
+
+
+def test_forecast_horizon_and_table(spark):
+    days = [dt.date(2025, 12, 1), dt.date(2025, 12, 31), dt.date(2026, 1, 1), dt.date(2026, 12, 31), dt.date(2027, 1, 1)]
+    forecast = spark.createDataFrame([("Feverol 500", d, float(i)) for i, d in enumerate(days)],
+                                     "name string, ds date, yhat double")
+    assert sorted(r["ds"] for r in ts.forecast_horizon(forecast, "2025-12-31").collect()) == days[:4]
+    assert sorted(r["ds"] for r in ts.forecast_horizon(forecast, "2025-12-31", from_as_of=True).collect()) == days[1:4]
+    assert sorted(map(tuple, ts.forecast_table(forecast).collect())) == [
+        ("Feverol 500", days[2], 2.0), ("Feverol 500", days[3], 3.0)]
+
+
+def test_stored_series_models_equal_the_fit(spark, data_dir, tmp_path):
+    root = data_dir + "/sf0.001"
+    stored = forecast_jobs.series_model_store(spark, root, str(tmp_path / "models"))
+    fitted = forecast_jobs.holt_winters_fit(spark, root)
+    assert stored.columns == fitted.columns
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, fitted.collect()))
+
+
+def test_metrics_come_from_the_stored_scores(spark, tmp_path):
+    scored = spark.createDataFrame([(10, 1.0), (20, -2.0), (30, 2.0)], "shelf_life_days int, prediction_error double")
+    scored.write.parquet(str(tmp_path / "scored"))
+    # The folder of tables does not exist, so training would fail.
+    got = shelf_life_jobs.shelf_life_metrics(spark, str(tmp_path / "none"), str(tmp_path)).collect()[0]
+    assert (got["rows"], got["mse"]) == (3, 3.0)
+    assert got["mae"] == pytest.approx(5 / 3) and got["rmse"] == pytest.approx(3 ** 0.5)
+    assert got["r2"] == pytest.approx(1 - 3 / (200 / 3))
