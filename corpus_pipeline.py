@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxchain.llm.corpus import fresh_name, read_documents, stored, tokenizer_path
+from rxchain.llm.corpus import fresh_name, read_documents, stored, stored_alone, tokenizer_path
 from rxchain.llm.line_templates import drop_recurring_lines
 from rxchain.llm.ngram_join import near_duplicates
 from rxchain.llm.packing import pack_documents
@@ -87,5 +87,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents under ``root``."""
     docs = read_documents(spark, root)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), "pipeline/" + name.replace(" ", "_"))
+        docs = stored_alone(lambda: stage(spark, docs, root), "pipeline/" + name.replace(" ", "_"))
     return docs

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,16 +71,36 @@ def once_per_worker(spark: SparkSession, build, *args):
 
 
 BROADCAST_ROWS = 1_000_000
+# The folders that ``stored`` makes while ``stored_alone`` builds its table.
+PASSING: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new shared folder and read back: later steps read
     the files, also after an executor is lost."""
     path = new_folder(df.sparkSession, name)
+    if PASSING.get() is not None:
+        PASSING.get().append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """``stored(build(), name)``, after which the tables that ``build`` stored
+    on its way are deleted, as only this result needed them."""
+    folders: list[str] = []
+    outer = PASSING.set(folders)
+    try:
+        df = build()
+    finally:
+        PASSING.reset(outer)
+    result = stored(df, name)
+    for folder in folders:
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def small_side(df: DataFrame, name: str, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Store a narrow join side and mark it for broadcast if it has at most
     ``max_rows`` rows; a larger one is joined by shuffling."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxchain.llm.components import connected_components
-from rxchain.llm.corpus import small_side, stored
+from rxchain.llm.corpus import small_side, stored, stored_alone
 from rxchain.llm.token_ids import slices
 
 # Hashing a text takes some 30 times its bytes, so little text is hashed at once.
@@ -232,8 +232,12 @@ def similar_documents(docs: DataFrame, n: int, percent: int, keys_of, index,
     """``id``, ``n_grams`` and ``component`` (smallest id) of every document,
     where links join documents whose sets share ``percent`` of their union."""
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), F.col(text_col).alias("text"))
-    nodes, links = linked_sets(rows, n, percent, keys_of, index)
-    found = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first = small_side(found.where("n_grams > 0").groupBy("component").agg(F.min("id").alias("first")), "component_ids")
-    return found.join(first, "component", "left").select(
-        "id", "n_grams", F.when(F.col("n_grams") > 0, F.col("first")).otherwise(F.col("id")).alias("component"))
+
+    def components():
+        nodes, links = linked_sets(rows, n, percent, keys_of, index)
+        found = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        first = small_side(found.where("n_grams > 0").groupBy("component").agg(F.min("id").alias("first")), "component_ids")
+        return found.join(first, "component", "left").select(
+            "id", "n_grams", F.when(F.col("n_grams") > 0, F.col("first")).otherwise(F.col("id")).alias("component"))
+
+    return stored_alone(components, "similar_documents")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import re
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -10,12 +12,13 @@ import pyarrow as pa
 import pytest
 
 from corpus_pipeline import one_of_each, without_repeated_strings
-from rxchain.llm import word_sets
+from rxchain.llm import corpus, word_sets
 from rxchain.llm.exact_dedup import duplicate_groups
 from rxchain.llm.line_templates import drop_recurring_lines
 from rxchain.llm.minmax_hash import SetCounts, band_count, band_keys, hashed_duplicates
 from rxchain.llm.ngram_join import SetTree, near_duplicates
 from rxchain.llm.repeated_strings import remove_repeats
+from rxchain.session import output_path
 
 
 def test_repeated_strings(documents, texts):
@@ -167,3 +170,12 @@ def test_empty_tables(documents):
     none = documents.limit(0)
     for operator in (remove_repeats, near_duplicates, hashed_duplicates, duplicate_groups, drop_recurring_lines):
         assert operator(none).count() == 0
+
+
+def test_passing_tables_are_deleted(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(corpus, "new_folder", lambda spark, name: made.append(output_path(spark, name, uuid.uuid4().hex)) or made[-1])
+    inner = lambda: corpus.stored(spark.range(5), "first").where("id > 1")
+    outer = lambda: corpus.stored_alone(inner, "second").union(corpus.stored(spark.range(1), "third"))
+    assert sorted(r.id for r in corpus.stored_alone(outer, "last").collect()) == [0, 2, 3, 4]
+    assert [os.path.exists(p.removeprefix("file:")) for p in made] == [False, False, False, True]
