@@ -99,12 +99,14 @@ def connect(sets: list[np.ndarray], second: np.ndarray, percent: int, index) ->
     between the two blocks are searched.  ``index(sets, members, size,
     percent)`` prepares members for lookup, with n-grams numbered below
     ``size``; its ``partners(queries)`` gives the linked pairs (query, member).
-    Sets that were found leave the index, as their own lookup finds the rest.
+    A set stays in the index until its own lookup, as a link between two found
+    sets may join their groups.  Found sets leave it early only while all of them
+    are in one group.
     """
     bounds = np.cumsum([0, *map(len, sets)])
     known, codes = np.unique(np.concatenate(sets), return_inverse=True)
     sets = [codes[a:b].astype(np.int32) for a, b in itertools.pairwise(bounds)]
-    label, waiting = np.arange(len(sets)), np.ones(len(sets), bool)
+    label, waiting, found = np.arange(len(sets)), np.ones(len(sets), bool), np.zeros(len(sets), bool)
     across, held, queue = bool(second.any()), [None, None], []
 
     def root(i):
@@ -122,10 +124,12 @@ def connect(sets: list[np.ndarray], second: np.ndarray, percent: int, index) ->
                 return np.array([root(i) for i in range(len(sets))])
         if not batch:
             continue
-        taken = set(batch)
-        queue = [i for i in queue if i not in taken]
         other = side != across
         wanted = waiting & (second == other)
+        if len({root(i) for i in queue}) == 1:
+            wanted &= ~found
+        taken = set(batch)
+        queue = [i for i in queue if i not in taken]
         if held[other] is None or 2 * np.count_nonzero(wanted) <= held[other][0]:
             members = np.flatnonzero(wanted)
             held[other] = len(members), index(sets, members, len(known), percent) if len(members) else None
@@ -136,8 +140,8 @@ def connect(sets: list[np.ndarray], second: np.ndarray, percent: int, index) ->
             if wanted[member]:
                 a, b = sorted((root(batch[query]), root(member)))
                 label[b] = a
-                if waiting[member]:
-                    waiting[member] = False
+                if waiting[member] and not found[member]:
+                    found[member] = True
                     queue.append(int(member))
 
 

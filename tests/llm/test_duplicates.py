@@ -78,6 +78,19 @@ def test_links_between_sets(index, blocks):
     assert word_sets.connect(sets, second, 85, index).tolist() == group
 
 
+@pytest.mark.parametrize("index", [SetTree, SetCounts])
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_links_between_found_sets(index, blocks):
+    # Made-up sets in a row, each linked with its neighbours only.
+    row = [np.arange(5 * k, 5 * k + 100).astype(np.uint64) for k in range(4)]
+    others = [np.arange(1000 * k, 1000 * k + 9).astype(np.uint64) for k in range(1, 41)]
+    # Both ends are looked up first, and each finds one of the middle sets.
+    sets = [row[0], row[3], *others, row[1], row[2]]
+    second = np.zeros(len(sets), bool)
+    second[[1, -2]] = blocks == 2
+    assert np.flatnonzero(word_sets.connect(sets, second, 85, index) == 0).tolist() == [0, 1, 42, 43]
+
+
 def test_words_of_a_slice(texts):
     whole = pa.array([t or "" for t in texts])
     for first in (0, 3, 8, 64):
