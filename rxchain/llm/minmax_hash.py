@@ -75,7 +75,11 @@ def hashed_duplicates(docs: DataFrame, n: int = NGRAM_WORDS, percent: int = MIN_
     id -1; an empty table stays empty; other columns are ignored.
     """
     bands = band_count(percent, 2 * BAND_PERMUTATIONS)
-    return similar_documents(docs, n, percent, lambda sets: band_keys(sets, bands), SetCounts, id_col, text_col)
+
+    def keys_of(sets):
+        return [(keys, np.zeros(bands, np.int64)) for keys in band_keys(sets, bands)]
+
+    return similar_documents(docs, n, percent, keys_of, SetCounts, id_col, text_col)
 
 
 def documents_without_copies(spark: SparkSession, root: str) -> DataFrame:

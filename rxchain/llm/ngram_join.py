@@ -4,8 +4,8 @@ N-grams are hashed, and their hashes are the global order in which every set is
 stored.  Linked sets differ in few n-grams, so when the order is cut into more
 segments than that, they agree on whole segments.  For each segment, think of a
 prefix tree whose order starts there: linked sets then share a path from the root
-of several trees.  These paths are the keys by which sets become candidates.  Most
-paths that hold only common n-grams can be left out, so a passage that many
+of several trees.  These paths are the keys by which sets become candidates.  Every
+set may leave out some of those that many sets share, so a passage that many
 documents share doesn't make them candidates.
 
 Each group of candidates is put into one prefix tree.  A search walks it level
@@ -20,43 +20,31 @@ import itertools
 import math
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxchain.llm.corpus import read_documents
-from rxchain.llm.key_table import KeyTable
-from rxchain.llm.token_ids import slices
-from rxchain.llm.word_sets import ODD, TEXT_BYTES, mixed, ngram_sets, similar_documents
+from rxchain.llm.corpus import read_documents, stored
+from rxchain.llm.word_sets import ODD, mixed, similar_documents
 
 NGRAM_WORDS = 3
 MIN_PERCENT = 90
-# N-grams count as common when so many documents of the sample have them.
-SAMPLE_SHARE, COMMON_COUNT = 0.2, 3
+# Keys count as frequent when so many sets share them.
+FREQUENT = 15
 # One segment more for so many that linked sets can differ in.
 SPARE_PART = 6
+# Classes of sizes are numbered in steps that leave room for a count of keys.
+CLASS_STEP = 1 << 40
 
 
-def common_grams(texts: DataFrame, n: int, share: float = SAMPLE_SHARE, least: int = COMMON_COUNT) -> KeyTable:
-    """The n-grams that ``least`` documents or more of a sample have."""
-    def count(batches):
-        for batch in slices(batches, 0, TEXT_BYTES):
-            keys, n_docs = np.unique(np.concatenate([np.zeros(0, np.uint64), *ngram_sets(batch.column(0), n)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n_docs)], names=["key", "n"])
-
-    counts = texts.sample(share, seed=1).mapInArrow(count, "key long, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
-    return KeyTable.of(counts.where(F.col("n") >= least))
-
-
-def segment_paths(grams: np.ndarray, percent: int, common: KeyTable) -> np.ndarray:
-    """Keys of the tree paths under which a set can meet a linked one.
+def segment_paths(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the tree paths under which a set can meet a linked one, and for
+    each its class of sizes with how many frequent keys the set may leave out there.
 
     Sizes of linked sets differ by a factor of ``100 / percent`` at most, so
     each set is filed with its own class of sizes and with the one below.
     """
-    share, keys = percent / 100, []
+    share, keys, parts = percent / 100, [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     size_class = math.floor(math.log(len(grams)) / -math.log(share) + 1e-9) if percent < 100 else 0
-    rare = np.concatenate([[0], np.cumsum(~common.hold(grams))])
     for c in (size_class, size_class - 1) if percent < 100 else ():
         top = share ** -(c + 1)
         differ = math.floor(top * (1 + 1 / share) * (1 - share) / (1 + share) + 1e-6)
@@ -68,14 +56,25 @@ def segment_paths(grams: np.ndarray, percent: int, common: KeyTable) -> np.ndarr
         bounds[-1] = len(grams)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams * ODD), dtype=np.uint64)])
         own = mixed(sums[bounds[1:]] - sums[bounds[:-1]] + mixed(np.arange(count, dtype=np.uint64) + np.uint64((c + 2) << 32)))
-        # Linked sets agree on more segments than spare, so each may leave out that many without a rare n-gram.
-        telling = rare[bounds[1:]] > rare[bounds[:-1]]
-        filled = bounds[1:] > bounds[:-1]
-        for kept in (telling, filled, np.ones(count, bool)):
-            if count - np.count_nonzero(kept) <= spare:
-                break
-        keys.append(own[kept])
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        # Empty segments are the most frequent, so they are left out first.
+        empty = np.flatnonzero(bounds[1:] == bounds[:-1])[:spare]
+        keys.append(np.delete(own, empty))
+        parts.append(np.full(count - len(empty), (c + 1) * CLASS_STEP + spare - len(empty)))
+    return np.concatenate(keys), np.concatenate(parts)
+
+
+def telling_keys(keys: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """The keys that sets share, without frequent ones that they may leave out.
+
+    Linked sets share more keys of a class than either may leave out.  All sets
+    leave out frequent keys in the same order, so the last shared one stays.
+    """
+    sharing = Window.partitionBy("key")
+    shared = stored(keys.select("*", F.count(F.lit(1)).over(sharing).alias("n"), F.min("node").over(sharing).alias("low"),
+                                F.max("node").over(sharing).alias("high")).where("low < high").drop("low", "high"), "shared_keys")
+    order = F.dense_rank().over(Window.partitionBy("node", "part").orderBy("key"))
+    kept = shared.where(F.col("n") >= frequent).withColumn("order", order).where(F.col("order") > F.col("part") % CLASS_STEP)
+    return shared.where(F.col("n") < frequent).select("key", "node").unionByName(kept.select("key", "node"))
 
 
 class SetTree:
@@ -146,13 +145,10 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM_WORDS, percent: int = MIN_PE
     Repeated rows are in one component; rows without an id count as id -1; an
     empty table stays empty; other columns are ignored.
     """
-    common = docs.sparkSession.sparkContext.broadcast(common_grams(docs.select(text_col), n).words)
-
     def keys_of(sets):
-        table = KeyTable(common.value)
-        return [segment_paths(s, percent, table) for s in sets]
+        return [segment_paths(s, percent) for s in sets]
 
-    return similar_documents(docs, n, percent, keys_of, SetTree, id_col, text_col)
+    return similar_documents(docs, n, percent, keys_of, SetTree, id_col, text_col, telling_keys)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

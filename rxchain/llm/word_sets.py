@@ -163,11 +163,12 @@ def candidate_edges(keys: DataFrame) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(join, "a long, b long")
 
 
-def linked_sets(docs: DataFrame, n: int, percent: int, keys_of, index) -> tuple[DataFrame, DataFrame]:
+def linked_sets(docs: DataFrame, n: int, percent: int, keys_of, index, choose=None) -> tuple[DataFrame, DataFrame]:
     """``nodes`` (``id``, ``n_grams``, ``node``: equal for equal sets) and
     ``links`` between nodes of one component.
 
-    ``keys_of(sets)`` gives an array of keys for each set.
+    ``keys_of(sets)`` gives an array of keys for each set, and one of numbers
+    (``part``) that ``choose`` can use to leave out rows of ``key``, ``node``, ``part``.
     """
     def describe(batches):
         for batch in slices(batches, size=TEXT_BYTES):
@@ -185,10 +186,10 @@ def linked_sets(docs: DataFrame, n: int, percent: int, keys_of, index) -> tuple[
             if not sets:
                 continue
             filed.update(sets)
-            keys = keys_of(list(sets.values()))
+            keys, parts = zip(*keys_of(list(sets.values())))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(list(sets)), list(map(len, keys))))],
-                names=["key", "node"])
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(list(sets)), list(map(len, keys)))),
+                 pa.array(np.concatenate(parts))], names=["key", "node", "part"])
 
     def whole_sets(batches):
         for batch in slices(batches, size=TEXT_BYTES):
@@ -214,7 +215,8 @@ def linked_sets(docs: DataFrame, n: int, percent: int, keys_of, index) -> tuple[
                     held[node.as_py()] = np.frombuffer(grams.as_py(), np.uint64), second.as_py()
 
     nodes = stored(docs.mapInArrow(describe, "id long, n_grams long, node long"), "ngram_nodes")
-    candidates = connected_components(candidate_edges(docs.mapInArrow(file_keys, "key long, node long")))
+    keys = docs.mapInArrow(file_keys, "key long, node long, part long")
+    candidates = connected_components(candidate_edges(choose(keys) if choose else keys.drop("part")))
     owners = nodes.groupBy("node").agg(F.min("id").alias("id"), F.max("n_grams").alias("n_grams"))
     members = stored(candidates.join(owners, "node"), "candidate_members")
     blocks = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_grams") / BLOCK_GRAMS)
@@ -232,13 +234,13 @@ def linked_sets(docs: DataFrame, n: int, percent: int, keys_of, index) -> tuple[
 
 
 def similar_documents(docs: DataFrame, n: int, percent: int, keys_of, index,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                      id_col: str = "doc_id", text_col: str = "text", choose=None) -> DataFrame:
     """``id``, ``n_grams`` and ``component`` (smallest id) of every document,
     where links join documents whose sets share ``percent`` of their union."""
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), F.col(text_col).alias("text"))
 
     def components():
-        nodes, links = linked_sets(rows, n, percent, keys_of, index)
+        nodes, links = linked_sets(rows, n, percent, keys_of, index, choose)
         found = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
         first = small_side(found.where("n_grams > 0").groupBy("component").agg(F.min("id").alias("first")), "component_ids")
         return found.join(first, "component", "left").select(

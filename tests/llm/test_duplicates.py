@@ -16,7 +16,7 @@ from rxchain.llm import corpus, word_sets
 from rxchain.llm.exact_dedup import duplicate_groups
 from rxchain.llm.line_templates import drop_recurring_lines
 from rxchain.llm.minmax_hash import SetCounts, band_count, band_keys, hashed_duplicates
-from rxchain.llm.ngram_join import SetTree, near_duplicates
+from rxchain.llm.ngram_join import CLASS_STEP, SetTree, near_duplicates, telling_keys
 from rxchain.llm.repeated_strings import remove_repeats
 from rxchain.session import output_path
 
@@ -91,6 +91,15 @@ def test_links_between_found_sets(index, blocks):
     assert np.flatnonzero(word_sets.connect(sets, second, 85, index) == 0).tolist() == [0, 1, 42, 43]
 
 
+def test_frequent_keys_are_counted_in_all_sets(spark):
+    # Key 1 and 2 are in 15 made-up sets, key 3 in 14 and each further one in a single set.
+    rows = [(key, node, CLASS_STEP + 1) for key, count in ((1, 15), (2, 15), (3, 14)) for node in range(count)]
+    rows += [(100 + node, node, CLASS_STEP + 1) for node in range(15)]
+    found = telling_keys(spark.createDataFrame(rows, "key long, node long, part long").repartition(5)).collect()
+    # Each set may leave out one frequent key, the first.
+    assert Counter(r.key for r in found) == {2: 15, 3: 14}
+
+
 def test_words_of_a_slice(texts):
     whole = pa.array([t or "" for t in texts])
     for first in (0, 3, 8, 64):
