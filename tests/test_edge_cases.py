@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxchain.functions.columns import parse_date_text, parse_integer_text, safe_key
-from rxchain.operators import demand, features, geo, quality, rules, shelf_life, statistics
+from rxchain.operators import cleaning, demand, features, geo, quality, rules, shelf_life, statistics
 from rxchain.sources import feed
 
 from builders import LOADED, feed_lines, orders
@@ -273,3 +273,14 @@ def test_impute_and_standardize(spark):
                                     "feature string, position int, mean double, std double")
     z = shelf_life.standardize(filled, scaling).collect()
     assert [round(r["a"], 6) for r in z] == [-1.224745, 1.224745, 0.0] and {r["b"] for r in z} == {0.0}
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_only_repeated_lines_are_shuffled(spark, limit):
+    # Made-up lines: one twice, one of a null id twice, and an id with two versions.
+    lines = [{"row_id": 1}, {"row_id": 2}, {"row_id": 2}, {"row_id": None}, {"row_id": None}, {"row_id": 3, "order_qty": 5}, {"row_id": 3}, {"row_id": 0}]
+    df = orders(spark, *lines)
+    got = cleaning.distinct_wide_orders(df, limit)
+    assert sorted(got.collect(), key=repr) == sorted(df.distinct().collect(), key=repr)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert ("LeftAnti" in plan) == (limit > 0)
