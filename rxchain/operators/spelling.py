@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxchain.functions.columns import trimmed
-from rxchain.operators.cleaning import distinct_orders
+from rxchain.operators.cleaning import distinct_wide_orders
 from rxchain.operators.dimensions import small_dimension
 from rxchain.operators.rules import DISTINCT_SQL, expected_id
 from rxchain.sources.tables import ORDER_FIELD_NAMES, ORDERS_SCHEMA
@@ -41,7 +41,7 @@ def cleanse_orders(orders: DataFrame, catalog: DataFrame, coords: DataFrame) ->
     """Order lines in listed spelling, with the names of the ``corrected``
     columns.  Missing names follow from the medicine id.  Cleansing the result
     again changes nothing."""
-    lines = distinct_orders(orders.select(*ORDERS_SCHEMA.names))
+    lines = distinct_wide_orders(orders.select(*ORDERS_SCHEMA.names))
     changed = ["name", *LOCATION_COLUMNS]
     found = lines.withColumns({"_was_" + c: F.col(c) for c in changed})
     found = take_spelling(found, "name", small_dimension(listed_spellings(catalog, "name", "position")))
