@@ -26,7 +26,8 @@ from rxchain.llm.corpus import BROADCAST_ROWS, read_documents, small_side, store
 STRING_BYTES = 200
 # Widths of the ranges of start positions in the rounds after the first.
 WIDTHS = (16, 1)
-CHUNK_BYTES = 4 << 20
+# Ranking a chunk takes some 80 times its bytes.
+CHUNK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 RANGES = "id long, key long, at long, n int, anchor int, rank long, whole long"
 
