@@ -7,11 +7,16 @@ groups.  The whole sets of a group then meet in tasks that compare them
 exactly.  A large group is cut into blocks; each block is searched by itself
 and each pair of blocks only for links between the two, so no task holds more
 than two blocks.  Equal sets are one node from the start.
+
+Chance matches can chain long documents into one huge group.  So a group of
+several blocks is first divided by sketches of its sets, a small part of their
+size, which show that most pairs can't be linked.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,8 @@ from rxchain.llm.token_ids import slices
 TEXT_BYTES = 1 << 20
 # A block holds at most about this many sets and n-grams.
 BLOCK_SETS, BLOCK_GRAMS = 1000, 500_000
+# The same for a block of sketches, which have one or two bits for each n-gram.
+SKETCH_SETS, SKETCH_GRAMS = 8000, 32_000_000
 # Sets that are looked up together.
 BATCH_SETS = 32
 ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -92,6 +99,39 @@ def set_id(grams: np.ndarray) -> int:
     return int.from_bytes((total * int(ODD) + len(grams)).to_bytes(17, "little")[:8], "little", signed=True)
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """The size of a set, and whether an odd number of its n-grams falls on
+    each of some places (64 or more, a power of two, as bits)."""
+    places = max(64, 1 << len(grams).bit_length())
+    hits = np.bincount((grams & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.concatenate([np.array([len(grams)], np.uint64), np.packbits(hits.astype(np.uint8) & 1, bitorder="little").view(np.uint64)])
+
+
+def connect_sketches(sketches: list[np.ndarray], second: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, the number of one in its group, where all pairs that may be
+    linked are in one group.
+
+    Each n-gram that only one of two sets has changes one place, so linked sets
+    differ in few places.  ``second`` is that of :func:`connect`.
+    """
+    order = np.argsort(second, kind="stable")
+    # Halves of a sketch laid over each other are the sketch with half the places.
+    width = min(map(len, sketches)) - 1
+    places = np.stack([np.bitwise_xor.reduce(sketches[i][1:].reshape(-1, width), axis=0) for i in order], axis=1)
+    sizes, label = np.array([int(sketches[i][0]) for i in order]), np.arange(len(order))
+    firsts = len(order) - np.count_nonzero(second)
+    for i in range(firsts):
+        start = firsts if firsts < len(order) else i + 1
+        differ = np.bitwise_count(places[:, start:] ^ places[:, i, None]).sum(axis=0, dtype=np.int64)
+        near = np.flatnonzero((100 + percent) * differ <= (100 - percent) * (sizes[start:] + sizes[i]))
+        groups = np.unique(label[np.append(near + start, i)])
+        if len(groups) > 1:
+            label[np.isin(label, groups)] = groups[0]
+    found = np.empty(len(order), np.int64)
+    found[order] = order[label]
+    return found
+
+
 def connect(sets: list[np.ndarray], second: np.ndarray, percent: int, index) -> np.ndarray:
     """For each set, the number of a set that links connect it with.
 
@@ -163,8 +203,61 @@ def candidate_edges(keys: DataFrame) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(join, "a long, b long")
 
 
+def in_blocks(members: DataFrame, sets: int, grams: int) -> DataFrame:
+    """``members`` with the number of ``blocks`` that their component is cut into."""
+    blocks = F.greatest(F.count(F.lit(1)) / sets, F.sum("n_grams") / grams)
+    return members.join(members.groupBy("component").agg(F.ceil(blocks).cast("int").alias("blocks")), "component")
+
+
+def search_blocks(sets: DataFrame, join) -> DataFrame:
+    """Edges between nodes that ``join(sets, second)`` gives the same number, for
+    each block of a component and each two blocks.  ``sets`` has ``component``,
+    ``blocks``, ``node`` and ``data``, an array of integers."""
+    def search(batches):
+        held, group = {}, None
+        for batch in itertools.chain(batches, [None]):
+            rows = zip(*(batch.column(c) for c in range(4))) if batch is not None else [(None,) * 4]
+            for key, second, node, data in rows:
+                key = key and key.as_py()
+                if key != group:
+                    if len(held) > 1:
+                        nodes = np.array(list(held))
+                        found, side = zip(*held.values())
+                        labels = nodes[join(list(found), np.array(side))]
+                        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(labels)], names=["a", "b"])
+                    held, group = {}, key
+                if node is not None:
+                    held[node.as_py()] = np.frombuffer(data.as_py(), np.uint64), second.as_py()
+
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                       lambda b: F.struct(F.least(b, own).alias("i"), F.greatest(b, own).alias("j"), (b < own).alias("second")))
+    groups = sets.select(F.explode(pair).alias("pair"), "component", "node", "data").select(
+        F.concat_ws(" ", "component", "pair.i", "pair.j").alias("group"), "pair.second", "node", "data")
+    return groups.repartition("group").sortWithinPartitions("group").mapInArrow(search, "a long, b long")
+
+
+def divided(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``members`` with groups of several blocks divided by sketches; sets that
+    can't be linked with any other are left out."""
+    sized = stored(in_blocks(members, BLOCK_SETS, BLOCK_GRAMS), "candidate_blocks")
+    large = sized.where("blocks > 1").drop("blocks")
+    if large.isEmpty():
+        return members
+    # Linked sets are in the same or neighbouring classes of sizes, so each set
+    # is filed with its own class and with the one below.
+    size_class = F.floor(F.log("n_grams") / (-math.log(min(percent, 99) / 100) * (1 + 1e-6)))
+    filed = large.withColumn("class", F.explode(F.array(size_class, size_class - 1))).withColumn(
+        "component", F.concat_ws(" ", "component", "class"))
+    sketches = in_blocks(filed, SKETCH_SETS, SKETCH_GRAMS).join(
+        nodes.select("node", "id", F.col("sketch").alias("data")), ["node", "id"])
+    near = search_blocks(sketches, lambda found, second: connect_sketches(found, second, percent))
+    return sized.where("blocks = 1").drop("blocks").unionByName(
+        large.drop("component").join(connected_components(near), "node"))
+
+
 def linked_sets(docs: DataFrame, n: int, percent: int, keys_of, index, choose=None) -> tuple[DataFrame, DataFrame]:
-    """``nodes`` (``id``, ``n_grams``, ``node``: equal for equal sets) and
+    """``nodes`` (``id``, ``n_grams``, ``node``: equal for equal sets, ``sketch``) and
     ``links`` between nodes of one component.
 
     ``keys_of(sets)`` gives an array of keys for each set, and one of numbers
@@ -174,8 +267,8 @@ def linked_sets(docs: DataFrame, n: int, percent: int, keys_of, index, choose=No
         for batch in slices(batches, size=TEXT_BYTES):
             sets = list(ngram_sets(batch.column(1), n))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(set_id, sets), pa.int64())],
-                names=["id", "n_grams", "node"])
+                [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(set_id, sets), pa.int64()),
+                 pa.array([sketch(s).tobytes() for s in sets], pa.binary())], names=["id", "n_grams", "node", "sketch"])
 
     def file_keys(batches):
         filed = set()
@@ -196,40 +289,17 @@ def linked_sets(docs: DataFrame, n: int, percent: int, keys_of, index, choose=No
             sets = list(ngram_sets(batch.column(1), n))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["id", "node", "grams"])
-
-    def search(batches):
-        held, group = {}, None
-        for batch in itertools.chain(batches, [None]):
-            rows = zip(*(batch.column(c) for c in range(4))) if batch is not None else [(None,) * 4]
-            for key, second, node, grams in rows:
-                key = key and key.as_py()
-                if key != group:
-                    if len(held) > 1:
-                        nodes = np.array(list(held))
-                        sets, side = zip(*held.values())
-                        labels = nodes[connect(list(sets), np.array(side), percent, index)]
-                        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(labels)], names=["a", "b"])
-                    held, group = {}, key
-                if node is not None:
-                    held[node.as_py()] = np.frombuffer(grams.as_py(), np.uint64), second.as_py()
+                names=["id", "node", "data"])
 
-    nodes = stored(docs.mapInArrow(describe, "id long, n_grams long, node long"), "ngram_nodes")
+    nodes = stored(docs.mapInArrow(describe, "id long, n_grams long, node long, sketch binary"), "ngram_nodes")
     keys = docs.mapInArrow(file_keys, "key long, node long, part long")
     candidates = connected_components(candidate_edges(choose(keys) if choose else keys.drop("part")))
     owners = nodes.groupBy("node").agg(F.min("id").alias("id"), F.max("n_grams").alias("n_grams"))
     members = stored(candidates.join(owners, "node"), "candidate_members")
-    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_grams") / BLOCK_GRAMS)
-    sizes = members.groupBy("component").agg(F.ceil(blocks).cast("int").alias("blocks"))
-    wanted = small_side(members.join(sizes, "component").drop("n_grams"), "candidate_sets")
+    wanted = small_side(in_blocks(divided(members, nodes, percent), BLOCK_SETS, BLOCK_GRAMS).drop("n_grams"), "candidate_sets")
     texts = docs.join(wanted.select("id"), "id", "left_semi")
-    sets = texts.mapInArrow(whole_sets, "id long, node long, grams binary").join(wanted, ["node", "id"])
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                       lambda b: F.struct(F.least(b, own).alias("i"), F.greatest(b, own).alias("j"), (b < own).alias("second")))
-    groups = sets.select(F.explode(pair).alias("pair"), "component", "node", "grams").select(
-        F.concat_ws(" ", "component", "pair.i", "pair.j").alias("group"), "pair.second", "node", "grams")
-    links = groups.repartition("group").sortWithinPartitions("group").mapInArrow(search, "a long, b long")
+    sets = texts.mapInArrow(whole_sets, "id long, node long, data binary").join(wanted, ["node", "id"])
+    links = search_blocks(sets, lambda found, second: connect(found, second, percent, index))
     return nodes, links
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each, without_repeated_strings
 from rxchain.llm import corpus, word_sets
@@ -38,6 +39,7 @@ def test_repeated_strings(documents, texts):
 def test_ngram_components(documents, texts, operator, n, percent, monkeypatch):
     # Blocks so small that the larger groups are cut into several.
     monkeypatch.setattr(word_sets, "BLOCK_SETS", 3)
+    monkeypatch.setattr(word_sets, "SKETCH_SETS", 5)
     sets = []
     for text in texts:
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", (text or "").lower()) if w]
@@ -78,6 +80,30 @@ def test_links_between_sets(index, blocks):
     assert word_sets.connect(sets, second, 85, index).tolist() == group
 
 
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_sketches_keep_links_and_part_other_sets(blocks):
+    rng = np.random.default_rng(6)
+    # Made-up sets: near copies of three sizes, and others that share a few n-grams.
+    near = [edited_sets(rng, 12, size // 25, size) for size in (60, 1000, 1100)]
+    sets = [s for group in near for s in group] + edited_sets(rng, 60, 950, 1000)
+    second = np.arange(len(sets)) % 2 == 1 if blocks == 2 else np.zeros(len(sets), bool)
+    found = word_sets.connect_sketches([word_sets.sketch(s) for s in sets], second, 80)
+    assert [len(set(found[a:a + 12].tolist())) for a in (0, 12, 24)] == [1, 1, 1]
+    large = word_sets.connect_sketches([word_sets.sketch(s) for s in sets[12:]], second[12:], 80)
+    assert len(set(large.tolist())) == 62
+
+
+def test_chained_candidates_are_not_one_group(spark, monkeypatch):
+    monkeypatch.setattr(word_sets, "BLOCK_SETS", 3)
+    # Twenty made-up sets of one candidate group, of which only the last two are similar.
+    rng = np.random.default_rng(2)
+    sets = edited_sets(rng, 18, 480, 500) + edited_sets(rng, 2, 5, 500)
+    nodes = spark.createDataFrame([(i, len(s), i, bytearray(word_sets.sketch(s).tobytes())) for i, s in enumerate(sets)],
+                                  "id long, n_grams long, node long, sketch binary")
+    members = nodes.select("node", "id", "n_grams", F.lit(0).cast("long").alias("component"))
+    assert {(r.node, r.component) for r in word_sets.divided(members, nodes, 80).collect()} == {(18, 18), (19, 18)}
+
+
 @pytest.mark.parametrize("index", [SetTree, SetCounts])
 @pytest.mark.parametrize("blocks", [1, 2])
 def test_links_between_found_sets(index, blocks):
