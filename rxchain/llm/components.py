@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from rxchain.llm.corpus import stored
 
+# A round's edges are stored in one file for so many of them.
+FILE_EDGES = 500_000
+
 
 def stars(edges: DataFrame, upward: bool) -> DataFrame:
     """Point neighbours of each node at the smallest of them: the larger ones
@@ -30,13 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has integer columns ``a`` and ``b``.  Alternating large and small
     stars end after a number of rounds logarithmic in the nodes; each round is
-    stored, so lineage stays short.
+    stored, so lineage stays short.  No round has more edges than the one before,
+    so their number tells how few files hold them, whatever the shuffle partitions.
     """
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                    "component_edges")
-    state = None
+    state, files = None, 1 + edges.count() // FILE_EDGES
     while True:
-        edges = stored(stars(stars(edges, True), False), "component_edges")
+        edges = stored(stars(stars(edges, True), False).coalesce(files), "component_edges")
         now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == state:
             break

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each, without_repeated_strings
-from rxchain.llm import corpus, word_sets
+from rxchain.llm import components, corpus, word_sets
 from rxchain.llm.exact_dedup import duplicate_groups
 from rxchain.llm.line_templates import drop_recurring_lines
 from rxchain.llm.minmax_hash import SetCounts, band_count, band_keys, hashed_duplicates
@@ -34,6 +34,24 @@ def test_repeated_strings(documents, texts):
     assert all(r.n_bytes == len(r.kept) + sum(s.length for s in r.removed) for r in rows.values())
 
 
+@pytest.mark.parametrize("edges_per_file, files", [(500_000, 1), (20, 3)])
+def test_components_are_stored_in_few_files(spark, monkeypatch, edges_per_file, files):
+    monkeypatch.setattr(components, "FILE_EDGES", edges_per_file)
+    settings = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    # Two chains, of the even and of the odd numbers.
+    edges = spark.range(40).selectExpr("id AS a", "id + 2 AS b")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = components.connected_components(edges)
+        assert {r.node: r.component for r in found.collect()} == {i: i % 2 for i in range(42)}
+        assert len(found.inputFiles()) == files
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 @pytest.mark.parametrize("operator, n, percent", [(near_duplicates, 3, 90), (near_duplicates, 5, 80), (hashed_duplicates, 3, 85),
                                                   (hashed_duplicates, 2, 100)])
 def test_ngram_components(documents, texts, operator, n, percent, monkeypatch):
